@@ -38,9 +38,21 @@ def ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
     return F.try_divide(dbl(num), dbl(den))
 
 
+# Values below this magnitude are rounded through DECIMAL(38,12).
+_DECIMAL_ROUNDING_LIMIT = 1e20
+
+
 def rnd(c: ColumnOrName, places: int) -> Column:
-    """Round a double half away from zero to ``places`` decimals."""
-    return F.round(dbl(c), places)
+    """Round half away from zero to ``places`` decimals, returning a double.
+
+    The value is first taken to 12 decimals, so a tie that binary doubles
+    cannot represent exactly (a mean of 10.09, 10.10 and 10.095 is stored as
+    10.094999...) still rounds away from zero. Values too large for that
+    decimal, and NaN or infinity, are rounded as doubles.
+    """
+    x = dbl(c)
+    exact = F.round(x.cast("decimal(38,12)"), places).cast("double")
+    return F.when(F.abs(x) < _DECIMAL_ROUNDING_LIMIT, exact).otherwise(F.round(x, places))
 
 
 def first_present(*cols: ColumnOrName) -> Column:

@@ -156,11 +156,11 @@ def amortisation_schedules(facilities: DataFrame) -> DataFrame:
 
     def step(acc: Column, k: Column) -> Column:
         opening = acc["balance"]
-        interest = F.round(opening * F.col("r"), 4)
-        principal = F.round(F.col("pmt") - interest, 4)
-        raw_closing = F.round(opening - principal, 4)
+        interest = rnd(opening * F.col("r"), 4)
+        principal = rnd(F.col("pmt") - interest, 4)
+        raw_closing = rnd(opening - principal, 4)
         closing = F.when((k > 1) & (raw_closing < 0), F.lit(0.0)).otherwise(raw_closing)
-        cum = F.round(acc["cum"] + interest, 4)
+        cum = rnd(acc["cum"] + interest, 4)
         row = F.struct(
             k.cast("int").alias("period"), F.add_months(F.col("origination_date"), k).alias("payment_date"),
             opening.alias("opening_balance"), F.col("pmt").alias("payment"), interest.alias("interest"),

@@ -206,7 +206,10 @@ def _block_pair_correlations(min_obs: int):
             var_a = (saa - sa * sa / n) / (n - 1)
             var_b = (sbb - sb * sb / n) / (n - 1)
             corr = cov / np.sqrt(var_a * var_b)
-        corr[(var_a <= 0) | (var_b <= 0)] = np.nan
+        # A constant series has zero deviation; cancellation can leave a tiny residue instead.
+        flat_a = var_a <= 1e-12 * saa / np.maximum(n - 1, 1)
+        flat_b = var_b <= 1e-12 * sbb / np.maximum(n - 1, 1)
+        corr[flat_a | flat_b] = np.nan
         ka = lo["company_key"].to_numpy()
         kb = hi["company_key"].to_numpy()
         ia, ib = np.nonzero(n >= min_obs)
@@ -215,7 +218,7 @@ def _block_pair_correlations(min_obs: int):
         if same_block:
             keep &= a < b
         a, b, ia, ib = a[keep], b[keep], ia[keep], ib[keep]
-        values = np.round(corr[ia, ib], 4)
+        values = corr[ia, ib]
         return pd.DataFrame({
             "company_a": np.minimum(a, b), "company_b": np.maximum(a, b),
             "correlation": np.where(np.isnan(values), None, values),
@@ -252,4 +255,5 @@ def correlation_matrix(prices: DataFrame, companies: DataFrame, start: str = "20
         F.least("block", "other").alias("b_lo"), F.greatest("block", "other").alias("b_hi"),
         F.when(F.col("block") == F.least("block", "other"), 0).otherwise(1).alias("side"),
     ).filter((F.col("b_lo") != F.col("b_hi")) | (F.col("side") == 0))
-    return paired.groupBy("b_lo", "b_hi").applyInPandas(_block_pair_correlations(min_obs), CORRELATION_SCHEMA)
+    pairs = paired.groupBy("b_lo", "b_hi").applyInPandas(_block_pair_correlations(min_obs), CORRELATION_SCHEMA)
+    return pairs.withColumn("correlation", rnd("correlation", 4))

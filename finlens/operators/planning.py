@@ -2,7 +2,7 @@
 
 Grain is company x cost centre x account x month. A NULL cost centre is a
 value of its own throughout: windows group it like any other centre and
-joins on the business key are null-safe.
+joins match it null-safely. A NULL company or account matches nothing.
 """
 
 from __future__ import annotations
@@ -28,18 +28,23 @@ def account_type(code: Column | str = "account_code") -> Column:
     return (F.when(c.isin(REVENUE_ACCOUNTS), "REVENUE").when(c.isin(EXPENSE_ACCOUNTS), "EXPENSE").otherwise("OTHER"))
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+# Key columns on which NULL is a value of its own (an unassigned cost centre).
+NULL_AS_VALUE = ("cost_center_code",)
+
+
+def key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    """Equality on ``keys``; NULL matches NULL only on the ``NULL_AS_VALUE`` columns."""
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(right[k])
+        c = left[k].eqNullSafe(right[k]) if k in NULL_AS_VALUE else left[k] == right[k]
         cond = c if cond is None else cond & c
     return cond
 
 
 def join_on_key(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    """Join on ``keys`` treating NULL as a value, keeping one copy of each key column."""
+    """Join on ``keys`` (see ``key_match``), keeping one copy of each key column."""
     l, r = left.alias("_l"), right.alias("_r")
-    joined = l.join(r, null_safe_on(l, r, keys), how)
+    joined = l.join(r, key_match(l, r, keys), how)
     rest = [F.col(f"_r.{c}") for c in right.columns if c not in keys]
     return joined.select(*[F.col(f"_l.{c}") for c in left.columns], *rest)
 

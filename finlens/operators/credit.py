@@ -146,8 +146,8 @@ def amortisation_schedules(facilities: DataFrame) -> DataFrame:
         dbl("outstanding_balance").alias("p"),
     ).filter(F.col("n") >= 1)
     r, p, n = F.col("r"), F.col("p"), F.col("n")
-    annuity = p * r / (1 - F.pow(1 + r, -dbl(n)))
-    x = terms.withColumn("pmt", rnd(F.when(r == 0, p / n).otherwise(annuity), 4))
+    annuity = F.try_divide(p * r, 1 - F.pow(1 + r, -dbl(n)))
+    x = terms.withColumn("pmt", rnd(F.when(r == 0, F.try_divide(p, n)).otherwise(annuity), 4))
 
     init = F.struct(
         F.col("p").alias("balance"), F.lit(0.0).alias("cum"), F.lit(False).alias("done"),

@@ -184,3 +184,18 @@ def amortisation_schedules(facilities: DataFrame) -> DataFrame:
         F.col("closing_balance").cast(money).alias("closing_balance"),
         F.col("cumulative_interest").cast("decimal(24,4)").alias("cumulative_interest"),
     )
+
+
+def repayment_measures(repayments: DataFrame) -> DataFrame:
+    """Per instalment: total paid and signed days late.
+
+    ``repayments`` has due_date, paid_date, principal_paid, interest_paid
+    and fees_paid. Total paid counts missing parts as 0; days late is
+    negative when paid early and NULL while unpaid.
+    """
+    paid = (F.coalesce(F.col("principal_paid"), F.lit(0)) + F.coalesce(F.col("interest_paid"), F.lit(0))
+            + F.coalesce(F.col("fees_paid"), F.lit(0)))
+    return repayments.withColumns({
+        "total_paid": paid.cast("decimal(22,4)"),
+        "days_late": F.when(F.col("paid_date").isNotNull(), F.datediff("paid_date", "due_date")),
+    })

@@ -16,7 +16,6 @@ def streaming_price_ingest(spark: SparkSession, root: str, out: str | None = Non
     from the checkpoint, so rows already ingested are not counted twice.
     """
     out = out or f"{output_root(spark)}/streaming_price_ingest"
-    ingest.use_rocksdb_state(spark)
     query = ingest.start_price_ingest(ingest.stream_feed(spark, root, "stock_prices", files_per_trigger),
                                       f"{out}/latest_prices", f"{out}/_checkpoint")
     query.awaitTermination()

@@ -1,21 +1,23 @@
 """Structured Streaming ingest of price deliveries and journal entries.
 
-Both jobs keep a table that is updated once per micro-batch. A streaming
-aggregation holds the full current value of every key in Spark's state
-store and, in update mode, emits the keys a batch changed. ``foreachBatch``
-writes those rows to ``<table>/updates/batch_id=<n>``, overwriting that one
-folder, so a batch replayed after a restart replaces its own output instead
-of adding to it; the checkpoint makes Spark replay exactly the batches that
-were not committed. The current table is the row of each key from its
-newest batch (``current_rows``), a window over the log that a compaction
-job can also write out as a plain snapshot.
+Both jobs keep a table that is updated once per micro-batch, merge-on-read:
+``foreachBatch`` aggregates the batch's rows to one partial row per key
+(latest delivery and delivery count, or payment count and total) and writes
+it to ``<table>/updates/batch_id=<n>``, overwriting that one folder. A
+batch replayed after a restart therefore replaces its own output instead of
+adding to it, and the checkpoint makes Spark replay exactly the batches
+that were not committed. The current table merges the partials per key
+(the latest of the latest deliveries, the sum of the counts), so it does
+not depend on the order or batching in which rows arrive, and no streaming
+state grows with the keys. Only the journal de-duplication keeps state:
+every transaction key seen, in RocksDB.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,59 +49,46 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def upsert_batches(table: str):
-    """A ``foreachBatch`` function writing each batch's changed keys to its own log folder."""
+def write_partials(table: str, partial):
+    """A ``foreachBatch`` function writing ``partial(batch)`` to the batch's own log folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/updates/batch_id={batch_id}")
+        partial(batch).write.mode("overwrite").parquet(f"{table}/updates/batch_id={batch_id}")
 
     return write
 
 
-def current_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """The latest row of each key across the update log (NULL key parts are values)."""
-    log = spark.read.parquet(f"{table}/updates")
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch_id")
+def _start(stream: DataFrame, table: str, checkpoint: str, partial, available_now: bool) -> StreamingQuery:
+    writer = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(write_partials(table, partial)))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 # --------------------------------------------------------------------------
 # Prices
 
-# Deliveries may arrive up to this long after their trading day.
-PRICE_LATENESS = "90 days"
+PRICE_KEY = ["company_key", "date_key"]
 
 
-def latest_price_updates(prices: DataFrame, lateness: str = PRICE_LATENESS) -> DataFrame:
-    """Streaming aggregate: per company and day, the latest delivery and the number of deliveries.
-
-    The latest delivery is the one with the latest ``created_at``, then the
-    highest ``stock_price_key``. The watermark on the trading day lets Spark
-    drop a day's state once deliveries for days ``lateness`` newer have
-    been seen, so state stays bounded by the lateness window.
-    """
-    return (
-        prices.withColumn("trade_ts", F.to_timestamp(F.col("date_key").cast("string"), "yyyyMMdd"))
-        .withWatermark("trade_ts", lateness)
-        .groupBy("company_key", "date_key", "trade_ts")
-        .agg(F.max(F.struct("created_at", "stock_price_key", "close_price")).alias("latest"),
-             F.count(F.lit(1)).alias("deliveries"))
-        .select("company_key", "date_key", F.col("latest.stock_price_key").alias("stock_price_key"),
-                F.col("latest.close_price").alias("close_price"), "deliveries")
-    )
+def price_partials(batch: DataFrame) -> DataFrame:
+    """Per company and day in one batch: the latest delivery (created_at, then key) and the delivery count."""
+    return batch.groupBy(*PRICE_KEY).agg(
+        F.max(F.struct("created_at", "stock_price_key", "close_price")).alias("latest"),
+        F.count(F.lit(1)).alias("deliveries"))
 
 
 def start_price_ingest(prices: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the price ingest into ``table``; ``available_now`` processes what exists and stops."""
-    writer = (latest_price_updates(prices).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(upsert_batches(table)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(prices, table, checkpoint, price_partials, available_now)
 
 
 def current_prices(spark: SparkSession, table: str) -> DataFrame:
-    return current_rows(spark, table, ["company_key", "date_key"]).select(
-        "company_key", "date_key", "stock_price_key", "close_price", "deliveries")
+    """One row per company and day: the latest delivery over all batches and the number of deliveries."""
+    merged = spark.read.parquet(f"{table}/updates").groupBy(*PRICE_KEY).agg(
+        F.max("latest").alias("latest"), F.sum("deliveries").alias("deliveries"))
+    return merged.select(*PRICE_KEY, F.col("latest.stock_price_key").alias("stock_price_key"),
+                         F.col("latest.close_price").alias("close_price"), "deliveries")
 
 
 # --------------------------------------------------------------------------
@@ -121,22 +110,21 @@ def start_journal_dedup(journal: DataFrame, clean_path: str, checkpoint: str,
     return writer.start()
 
 
-def payee_daily_updates(clean: DataFrame) -> DataFrame:
-    """Streaming aggregate: unreversed payments per payee (NULL is a payee) and transaction date."""
-    return (
-        clean.filter((F.col("transaction_type") == "PAYMENT") & (F.col("is_reversed") == F.lit(False)))
-        .groupBy("vendor_id", "transaction_date")
-        .agg(F.count(F.lit(1)).alias("payment_count"), F.sum("amount").alias("payment_total"))
-    )
+PAYEE_DAY = ["vendor_id", "transaction_date"]
+
+
+def payee_partials(batch: DataFrame) -> DataFrame:
+    """Per payee (NULL is a payee) and date in one batch: unreversed payment count and total."""
+    return (batch.filter((F.col("transaction_type") == "PAYMENT") & (F.col("is_reversed") == F.lit(False)))
+            .groupBy(*PAYEE_DAY)
+            .agg(F.count(F.lit(1)).alias("payment_count"), F.sum("amount").alias("payment_total")))
 
 
 def start_payee_totals(clean: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    writer = (payee_daily_updates(clean).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(upsert_batches(table)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(clean, table, checkpoint, payee_partials, available_now)
 
 
 def current_payee_totals(spark: SparkSession, table: str) -> DataFrame:
-    return current_rows(spark, table, ["vendor_id", "transaction_date"]).select(
-        "vendor_id", "transaction_date", "payment_count", F.col("payment_total").cast("decimal(30,4)"))
+    return spark.read.parquet(f"{table}/updates").groupBy(*PAYEE_DAY).agg(
+        F.sum("payment_count").alias("payment_count"),
+        F.sum("payment_total").cast("decimal(30,4)").alias("payment_total"))

@@ -8,7 +8,8 @@ from finlens.functions.exprs import (
     nz,
     ratio,
     rnd,
+    rnd_bounded,
     status_light,
 )
 
-__all__ = ["band", "col_of", "dbl", "first_present", "nz", "ratio", "rnd", "status_light"]
+__all__ = ["band", "col_of", "dbl", "first_present", "nz", "ratio", "rnd", "rnd_bounded", "status_light"]

@@ -38,10 +38,6 @@ def ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
     return F.try_divide(dbl(num), dbl(den))
 
 
-# Values below this magnitude are rounded through DECIMAL(38,12).
-_DECIMAL_ROUNDING_LIMIT = 1e20
-
-
 def rnd(c: ColumnOrName, places: int) -> Column:
     """Round half away from zero to ``places`` decimals, returning a double.
 
@@ -51,8 +47,16 @@ def rnd(c: ColumnOrName, places: int) -> Column:
     decimal, and NaN or infinity, are rounded as doubles.
     """
     x = dbl(c)
-    exact = F.round(x.cast("decimal(38,12)"), places).cast("double")
-    return F.when(F.abs(x) < _DECIMAL_ROUNDING_LIMIT, exact).otherwise(F.round(x, places))
+    return F.coalesce(F.round(x.try_cast("decimal(38,12)"), places).cast("double"), F.round(x, places))
+
+
+def rnd_bounded(c: ColumnOrName, places: int) -> Column:
+    """``rnd`` for values known to be below 1e26 in magnitude (money from DECIMAL(20,4) inputs).
+
+    Uses its argument once, so nesting it (as a loan schedule's steps do)
+    keeps the expression small.
+    """
+    return F.round(dbl(c).cast("decimal(38,12)"), places).cast("double")
 
 
 def first_present(*cols: ColumnOrName) -> Column:

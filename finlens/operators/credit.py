@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finlens.functions import band, dbl, ratio, rnd
+from finlens.functions import band, dbl, ratio, rnd, rnd_bounded
 
 # PD master scale: rating -> midpoint probability of default in percent.
 PD_MIDPOINTS = {"AAA": 0.003, "AA": 0.025, "A": 0.1, "BBB": 0.35, "BB": 1.85, "B": 8.0, "CCC": 22.0, "D": 100.0}
@@ -156,11 +156,11 @@ def amortisation_schedules(facilities: DataFrame) -> DataFrame:
 
     def step(acc: Column, k: Column) -> Column:
         opening = acc["balance"]
-        interest = rnd(opening * F.col("r"), 4)
-        principal = rnd(F.col("pmt") - interest, 4)
-        raw_closing = rnd(opening - principal, 4)
-        closing = F.when((k > 1) & (raw_closing < 0), F.lit(0.0)).otherwise(raw_closing)
-        cum = rnd(acc["cum"] + interest, 4)
+        interest = rnd_bounded(opening * F.col("r"), 4)
+        principal = rnd_bounded(F.col("pmt") - interest, 4)
+        raw_closing = rnd_bounded(opening - principal, 4)
+        closing = F.when(k > 1, F.greatest(raw_closing, F.lit(0.0))).otherwise(raw_closing)
+        cum = rnd_bounded(acc["cum"] + interest, 4)
         row = F.struct(
             k.cast("int").alias("period"), F.add_months(F.col("origination_date"), k).alias("payment_date"),
             opening.alias("opening_balance"), F.col("pmt").alias("payment"), interest.alias("interest"),

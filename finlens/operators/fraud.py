@@ -4,8 +4,8 @@ The journal is the largest feed and is skewed: one payee can hold a large
 share of all payments, and most journals and accruals have no payee. No
 operator here therefore partitions raw journal rows by payee alone.
 Per-payee orderings (previous payment, repeats of a payment) are computed in
-month buckets of the payee's history, and the few bucket boundaries are
-stitched together from a small per-bucket aggregate; per-payee totals are
+day buckets of the payee's history, and the bucket boundaries are stitched
+together from a small per-bucket aggregate (one row per payee-day); per-payee totals are
 hash aggregates with map-side combining, joined back to the scored rows.
 """
 
@@ -26,10 +26,6 @@ def unique_entries(journal: DataFrame) -> DataFrame:
     return journal.dropDuplicates(["transaction_key"])
 
 
-def _month(c: str) -> Column:
-    return F.trunc(F.col(c), "month")
-
-
 def duplicate_payments(journal: DataFrame, lookback_rows: int = REPEAT_LOOKBACK_ROWS) -> DataFrame:
     """Repeated unreversed payments to one payee for the same amount and currency.
 
@@ -44,7 +40,7 @@ def duplicate_payments(journal: DataFrame, lookback_rows: int = REPEAT_LOOKBACK_
                 & F.col("vendor_id").isNotNull())
         .select("transaction_key", "transaction_id", "vendor_id", "amount", "transaction_date",
                 F.upper(F.trim("currency")).alias("ccy"))
-        .withColumn("bucket", _month("transaction_date"))
+        .withColumn("bucket", F.col("transaction_date"))
     )
     order = [F.col("transaction_date"), F.col("transaction_key")]
     in_bucket = Window.partitionBy("vendor_id", "bucket").orderBy(*order)
@@ -54,14 +50,14 @@ def duplicate_payments(journal: DataFrame, lookback_rows: int = REPEAT_LOOKBACK_
         "_rn": F.row_number().over(in_group_bucket),
     })
 
-    # Last payment of each payee-month, and the one before it in payee order.
+    # Last payment of each payee-day, and the one before it in payee order.
     bucket_last = (
         pay.groupBy("vendor_id", "bucket")
         .agg(F.max(F.struct("transaction_date", "transaction_key", "transaction_id")).alias("_last"))
         .withColumn("_prev_bucket_last", F.lag("_last").over(Window.partitionBy("vendor_id").orderBy("bucket")))
         .select("vendor_id", "bucket", "_prev_bucket_last")
     )
-    # Rows of each (payee, amount, currency) group in earlier months.
+    # Rows of each (payee, amount, currency) group on earlier days.
     group_before = (
         pay.groupBy("vendor_id", "amount", "ccy", "bucket").count()
         .withColumn("_before", F.coalesce(F.sum("count").over(

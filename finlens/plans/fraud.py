@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +41,8 @@ def ledger_fraud_run(spark: SparkSession, root: str, out: str | None = None) ->
     """Nightly forensic job: duplicate payments, expense anomalies and payee scorecard.
 
     The journal is scanned once: its needed columns are persisted (memory,
-    spilling to disk; lost blocks are recomputed from the scan) and the three
-    tables are derived from that copy. The scorecard is built from the two
+    spilling to disk; lost blocks are recomputed from the scan) and the
+    duplicate and anomaly tables are written from that copy at the same time. The scorecard is built from the two
     written tables. Each table is overwritten, so a rerun replaces the
     previous night's output. Returns one row per table with its row count and
     the number of CRITICAL rows.
@@ -49,8 +51,15 @@ def ledger_fraud_run(spark: SparkSession, root: str, out: str | None = None) ->
     journal = Feeds(spark, root).journal.select(*LEDGER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         paths = {name: f"{out}/{name}" for name in ("duplicate_payments", "expense_anomalies", "vendor_risk_scorecard")}
-        fr.duplicate_payments(journal).write.mode("overwrite").parquet(paths["duplicate_payments"])
-        fr.expense_anomalies(journal).write.mode("overwrite").parquet(paths["expense_anomalies"])
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            writes = [
+                pool.submit(lambda: fr.duplicate_payments(journal).write.mode("overwrite")
+                            .parquet(paths["duplicate_payments"])),
+                pool.submit(lambda: fr.expense_anomalies(journal).write.mode("overwrite")
+                            .parquet(paths["expense_anomalies"])),
+            ]
+            for w in writes:
+                w.result()
         dups = spark.read.parquet(paths["duplicate_payments"])
         anomalies = spark.read.parquet(paths["expense_anomalies"])
         fr.vendor_risk_scorecard(dups, anomalies, journal).write.mode("overwrite").parquet(paths["vendor_risk_scorecard"])

@@ -22,8 +22,14 @@ REPEAT_LOOKBACK_ROWS = 30
 
 
 def unique_entries(journal: DataFrame) -> DataFrame:
-    """Journal rows with re-delivered copies (same transaction_key) counted once."""
-    return journal.dropDuplicates(["transaction_key"])
+    """Journal rows with re-delivered copies counted once.
+
+    A copy repeats its transaction_key and every value, so callers first
+    filter and keep only the columns they need (transaction_key among them)
+    and the copies are then dropped with ``distinct``: a hash aggregate over
+    those columns, shuffling only them.
+    """
+    return journal.distinct()
 
 
 def duplicate_payments(journal: DataFrame, lookback_rows: int = REPEAT_LOOKBACK_ROWS) -> DataFrame:
@@ -34,14 +40,12 @@ def duplicate_payments(journal: DataFrame, lookback_rows: int = REPEAT_LOOKBACK_
     (transaction_date, transaction_key) order; rows with a count above 1 are
     returned with the payee's previous payment (any amount) and the gap.
     """
-    pay = (
-        unique_entries(journal)
-        .filter((F.col("transaction_type") == "PAYMENT") & (F.col("is_reversed") == F.lit(False))
-                & F.col("vendor_id").isNotNull())
+    pay = unique_entries(
+        journal.filter((F.col("transaction_type") == "PAYMENT") & (F.col("is_reversed") == F.lit(False))
+                       & F.col("vendor_id").isNotNull())
         .select("transaction_key", "transaction_id", "vendor_id", "amount", "transaction_date",
                 F.upper(F.trim("currency")).alias("ccy"))
-        .withColumn("bucket", F.col("transaction_date"))
-    )
+    ).withColumn("bucket", F.col("transaction_date"))
     order = [F.col("transaction_date"), F.col("transaction_key")]
     in_bucket = Window.partitionBy("vendor_id", "bucket").orderBy(*order)
     in_group_bucket = Window.partitionBy("vendor_id", "bucket", "amount", "ccy").orderBy(*order)
@@ -118,9 +122,8 @@ ANOMALY_LEVELS = [(">=", 60, "CRITICAL"), (">=", 40, "HIGH"), (">=", 20, "MEDIUM
 
 def expense_anomalies(journal: DataFrame) -> DataFrame:
     """Score manual expense debits on amount, timing and approval red flags."""
-    rows = (
-        unique_entries(journal)
-        .filter((F.col("is_system_generated") == F.lit(False)) & F.col("debit_account").isin(EXPENSE_ACCOUNTS))
+    rows = unique_entries(
+        journal.filter((F.col("is_system_generated") == F.lit(False)) & F.col("debit_account").isin(EXPENSE_ACCOUNTS))
         .select("transaction_key", "vendor_id", "amount", "transaction_date", "created_by", "approved_by")
     )
     per_vendor = rows.filter(F.col("vendor_id").isNotNull()).groupBy("vendor_id").agg(
@@ -176,11 +179,11 @@ def benford_first_digit(journal: DataFrame) -> DataFrame:
     nine digits are unpacked with ``explode``, so digits with no payments
     still appear with a zero count.
     """
-    pay = (
-        unique_entries(journal)
-        .filter((F.col("transaction_type") == "PAYMENT") & (F.col("amount") >= 1) & F.col("company_key").isNotNull())
-        .select("company_key", F.substring(F.floor("amount").cast("string"), 1, 1).cast("int").alias("digit"))
-    )
+    pay = unique_entries(
+        journal.filter((F.col("transaction_type") == "PAYMENT") & (F.col("amount") >= 1)
+                       & F.col("company_key").isNotNull())
+        .select("transaction_key", "company_key", "amount")
+    ).select("company_key", F.substring(F.floor("amount").cast("string"), 1, 1).cast("int").alias("digit"))
     per_company = pay.groupBy("company_key").agg(
         F.count(F.lit(1)).alias("_total"),
         *[F.count_if(F.col("digit") == d).alias(f"_d{d}") for d in range(1, 10)],

@@ -81,7 +81,7 @@ def latest_market_data(prices: DataFrame, companies: DataFrame) -> DataFrame:
 
 def fraud_signals(journal: DataFrame, companies: DataFrame, min_score: int = 20) -> DataFrame:
     """Per company_id: count and maximum of expense anomaly scores of at least ``min_score``."""
-    keys = fr.unique_entries(journal).select("transaction_key", "company_key")
+    keys = fr.unique_entries(journal.select("transaction_key", "company_key"))
     scored = fr.expense_anomalies(journal).filter(F.col("anomaly_score") >= min_score)
     return (scored.join(keys, "transaction_key").join(company_versions(companies), "company_key")
             .groupBy("company_id").agg(F.count(F.lit(1)).alias("fraud_flags"),

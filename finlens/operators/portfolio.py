@@ -118,12 +118,13 @@ def brinson_attribution(positions: DataFrame, benchmark: DataFrame, returns: Dat
     benchmark) on the day, sector returns value-weighted returns of that
     day. Allocation = (wp - wb) x rb, selection = wb x (rp - rb),
     interaction = (wp - wb) x (rp - rb), all in percent; a sector missing
-    on one side has weight 0 there.
+    on one side has weight 0 there. Only days on which the portfolio holds
+    positions are attributed.
     """
-    links = positions.select("portfolio_id", "benchmark_id").distinct()
+    links = positions.select("portfolio_id", "benchmark_id", "as_of_date").distinct()
     port = _sector_weights(positions, returns, companies, "portfolio_id").withColumnsRenamed({"w": "wp", "r": "rp"})
     bench = (_sector_weights(benchmark, returns, companies, "benchmark_id")
-             .withColumnsRenamed({"w": "wb", "r": "rb"}).join(links, "benchmark_id"))
+             .withColumnsRenamed({"w": "wb", "r": "rb"}).join(links, ["benchmark_id", "as_of_date"]))
     keys = ["portfolio_id", "as_of_date", "gics_sector_code"]
     j = port.alias("p").join(
         bench.alias("b"),

@@ -524,12 +524,14 @@ def revenue_growth_index(income: DataFrame, companies: DataFrame, initial: float
                          max_years: int = 10) -> DataFrame:
     """Compound a stake by yearly revenue growth from the table's earliest year, stopping at a gap."""
     b = income_base(income, companies).select(*CY, "total_revenue")
-    first_year = b.agg(F.min("fiscal_year")).scalar()
+    # The table's earliest year: a one-row aggregate, broadcast to every company's rows.
+    first_year = F.broadcast(b.agg(F.min("fiscal_year").alias("_first_year")))
     w = _company_window()
     running = w.rowsBetween(Window.unboundedPreceding, 0)
     idx = (
-        b.withColumn("year_index", (F.row_number().over(w) - 1).cast("int"))
-        .filter((F.col("fiscal_year") == first_year + F.col("year_index"))
+        b.crossJoin(first_year)
+        .withColumn("year_index", (F.row_number().over(w) - 1).cast("int"))
+        .filter((F.col("fiscal_year") == F.col("_first_year") + F.col("year_index"))
                 & (F.col("year_index") < max_years))
     )
     growth = ratio(dbl("total_revenue") - dbl(F.lag("total_revenue").over(w)), F.lag("total_revenue").over(w))

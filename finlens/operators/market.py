@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlens.functions import dbl, ratio, rnd
-from finlens.operators.companies import company_versions, current_companies, latest_per_key
+from finlens.operators.companies import company_versions, current_companies
 
 
 def trade_date(date_key: Column | str = "date_key") -> Column:
@@ -38,6 +38,10 @@ def latest_prices(prices: DataFrame, companies: DataFrame) -> DataFrame:
     ``replaced`` counts the other deliveries of the same pair.
     """
     known, _ = known_company(prices, companies)
+    # Partition by company alone: it groups each (company, day) for the dedupe and
+    # already serves every per-company series window downstream, so a whole
+    # indicator set needs this one shuffle of the price rows.
+    known = known.repartition("company_key")
     w = Window.partitionBy("company_key", "date_key")
     ranked = known.withColumn("replaced", F.count(F.lit(1)).over(w) - 1).withColumn(
         "_rn", F.row_number().over(w.orderBy(F.col("created_at").desc_nulls_last(), F.col("stock_price_key").desc())))

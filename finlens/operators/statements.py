@@ -6,11 +6,12 @@ count once, a restatement (later ``filing_date``, then higher key) replaces
 the original, and the row's ``company_key`` is resolved through any version
 of the company dimension. Rows whose key matches no company drop out.
 
-Plan shape: each base is one shuffle on (company_id, fiscal_year) with a
-window group limit; joining two bases on the same keys reuses that
-partitioning, then company-history windows add one shuffle on company_id and
-sector-year ranks one on (sector, year). All grains here are company-years,
-so no window ever holds raw ledger or price rows.
+Plan shape: statements are hash-partitioned on ``company_id`` once. The
+(company, year) de-duplication, the folding of several statements into one
+company-year row (an aggregate, not a join) and the company-history windows
+all run on that partitioning; sector-year ranks add one shuffle on
+(sector, year). All grains here are company-years, so no window ever holds
+raw ledger or price rows.
 """
 
 from __future__ import annotations
@@ -51,20 +52,58 @@ MEASURES = {"income": INCOME_MEASURES, "balance": BALANCE_MEASURES, "cash": CASH
 CY = ["company_id", "fiscal_year"]
 
 
-def annual_base(statement: DataFrame, companies: DataFrame, kind: str) -> DataFrame:
-    """One ANNUAL row per company_id and fiscal_year for statement ``kind``.
-
-    ``kind`` is ``income``, ``balance`` or ``cash``. Keeps the statement key,
-    the filing date and all measures.
-    """
+def _annual_rows(statement: DataFrame, companies: DataFrame, kind: str) -> DataFrame:
+    """ANNUAL rows of statement ``kind`` with the company key resolved to ``company_id``."""
     key = STATEMENT_KEYS[kind]
-    rows = (
+    return (
         statement.filter(F.col("period_type") == "ANNUAL")
         .select("company_key", "fiscal_year", key, "filing_date", *MEASURES[kind])
         .join(company_versions(companies), "company_key")
         .drop("company_key")
     )
-    return latest_per_key(rows, CY, [F.col("filing_date").desc_nulls_last(), F.col(key).desc()])
+
+
+def _latest_filing(key: str) -> list[Column]:
+    return [F.col("filing_date").desc_nulls_last(), F.col(key).desc()]
+
+
+def annual_base(statement: DataFrame, companies: DataFrame, kind: str) -> DataFrame:
+    """One ANNUAL row per company_id and fiscal_year for statement ``kind``.
+
+    ``kind`` is ``income``, ``balance`` or ``cash``. Keeps the statement key,
+    the filing date and all measures. The rows are hash-partitioned on
+    ``company_id`` alone: that one shuffle serves the (company, year)
+    de-duplication and every company-history window after it.
+    """
+    rows = _annual_rows(statement, companies, kind).repartition("company_id")
+    return latest_per_key(rows, CY, _latest_filing(STATEMENT_KEYS[kind]))
+
+
+def statement_years(companies: DataFrame, **statements: DataFrame) -> DataFrame:
+    """One row per company_id and fiscal_year present in any of the given statements.
+
+    Keyword arguments name statements by kind (``income=``, ``balance=``,
+    ``cash=``). Each statement is reduced as ``annual_base`` does; their
+    measures sit side by side (NULL where that statement is missing) with a
+    ``has_<kind>`` flag each. The statements are stacked and shuffled once
+    on ``company_id``, de-duplicated per kind and folded into one row per
+    company-year by an aggregate on that same partitioning, so no join
+    between statements re-shuffles them.
+    """
+    stacked = None
+    for kind, df in statements.items():
+        key = STATEMENT_KEYS[kind]
+        rows = _annual_rows(df, companies, kind).select(
+            *CY, F.lit(kind).alias("_kind"), F.col(key).alias("_key"), "filing_date",
+            F.struct(key, *MEASURES[kind]).alias(kind))
+        stacked = rows if stacked is None else stacked.unionByName(rows, allowMissingColumns=True)
+    latest = latest_per_key(stacked.repartition("company_id"), [*CY, "_kind"], _latest_filing("_key"))
+    merged = latest.groupBy(*CY).agg(*[F.max(kind).alias(kind) for kind in statements])
+    return merged.select(
+        *CY,
+        *[F.col(kind).isNotNull().alias(f"has_{kind}") for kind in statements],
+        *[F.col(f"{kind}.{c}").alias(c) for kind in statements for c in MEASURES[kind]],
+    )
 
 
 def with_sector(df: DataFrame, companies: DataFrame) -> DataFrame:
@@ -84,20 +123,15 @@ def statement_measures(income: DataFrame, balance: DataFrame, cash: DataFrame, c
     A company-year appears when any of the three statements has it; a measure
     whose statement is missing is NULL, and NULL inputs count as zero.
     """
-    inc = annual_base(income, companies, "income").select(
-        *CY, (nz("total_revenue") - nz("cost_of_revenue")).alias("gross_profit"))
-    bal = annual_base(balance, companies, "balance").select(
+    y = statement_years(companies, income=income, balance=balance, cash=cash)
+    return y.select(
         *CY,
-        (nz("short_term_debt") + nz("long_term_debt") - nz("cash_equivalents")
-         - nz("short_term_investments")).alias("net_debt"),
-        (nz("total_current_assets") - nz("total_current_liabilities")).alias("working_capital"),
-    )
-    cf = annual_base(cash, companies, "cash").select(
-        *CY, (nz("cash_from_operations") + nz("capital_expenditures")).alias("free_cash_flow"))
-    return (
-        inc.join(bal, CY, "full_outer")
-        .join(cf, CY, "full_outer")
-        .select(*CY, "gross_profit", "net_debt", "working_capital", "free_cash_flow")
+        F.when(F.col("has_income"), nz("total_revenue") - nz("cost_of_revenue")).alias("gross_profit"),
+        F.when(F.col("has_balance"), nz("short_term_debt") + nz("long_term_debt") - nz("cash_equivalents")
+               - nz("short_term_investments")).alias("net_debt"),
+        F.when(F.col("has_balance"), nz("total_current_assets") - nz("total_current_liabilities"))
+        .alias("working_capital"),
+        F.when(F.col("has_cash"), nz("cash_from_operations") + nz("capital_expenditures")).alias("free_cash_flow"),
     )
 
 
@@ -111,10 +145,8 @@ def ratio_inputs(income: DataFrame, balance: DataFrame, cash: DataFrame, compani
     Every measure is NULL-filled with zero, as the ratio definitions require,
     and EBITDA, net debt and free cash flow are derived.
     """
-    inc = annual_base(income, companies, "income")
-    bal = annual_base(balance, companies, "balance")
-    cf = annual_base(cash, companies, "cash").select(*CY, "cash_from_operations", "capital_expenditures")
-    joined = inc.join(bal.drop("filing_date"), CY).join(cf, CY, "left")
+    joined = statement_years(companies, income=income, balance=balance, cash=cash).filter(
+        F.col("has_income") & F.col("has_balance"))
     filled = [nz(c).alias(c) for c in INCOME_MEASURES + BALANCE_MEASURES + ["cash_from_operations", "capital_expenditures"]]
     base = joined.select(*CY, *filled)
     return base.withColumns({
@@ -254,11 +286,8 @@ def ranking_engine(income: DataFrame, balance: DataFrame, cash: DataFrame, compa
 def financial_summary(income: DataFrame, balance: DataFrame, cash: DataFrame, companies: DataFrame,
                       industries: DataFrame) -> DataFrame:
     """Company-year summary with sector, country and currency; money in millions; EPS."""
-    inc = annual_base(income, companies, "income").select(*CY, "total_revenue", "net_income", "eps_diluted")
-    bal = annual_base(balance, companies, "balance").select(
-        *CY, "total_assets", "total_equity", "short_term_debt", "long_term_debt", "cash_equivalents",
-        "short_term_investments")
-    cf = annual_base(cash, companies, "cash").select(*CY, "cash_from_operations", "capital_expenditures")
+    years = statement_years(companies, income=income, balance=balance, cash=cash).filter(
+        F.col("has_income") & F.col("has_balance") & F.col("has_cash"))
     current = current_companies(companies).select(
         "company_id", "ticker_symbol", F.upper(F.trim("country_code")).alias("country_code"),
         "reporting_currency", "industry_key")
@@ -268,8 +297,7 @@ def financial_summary(income: DataFrame, balance: DataFrame, cash: DataFrame, co
         return rnd(dbl(c) / 1e6, 2)
 
     return (
-        inc.join(bal, CY).join(cf, CY)
-        .join(current, "company_id")
+        years.join(current, "company_id")
         .join(sectors, "industry_key")
         .select(
             "company_id", "ticker_symbol", "fiscal_year", "gics_sector_name", "country_code",
@@ -292,9 +320,8 @@ def financial_summary(income: DataFrame, balance: DataFrame, cash: DataFrame, co
 
 def income_balance(income: DataFrame, balance: DataFrame, companies: DataFrame) -> DataFrame:
     """Company-years having both an annual income statement and balance sheet."""
-    inc = annual_base(income, companies, "income").drop("filing_date")
-    bal = annual_base(balance, companies, "balance").drop("filing_date")
-    return inc.join(bal, CY)
+    return statement_years(companies, income=income, balance=balance).filter(
+        F.col("has_income") & F.col("has_balance"))
 
 
 def dupont_roe(income: DataFrame, balance: DataFrame, companies: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from finlens.operators import fraud as fr
 from finlens.plans.feeds import Feeds
 from finlens.session import output_root
+from finlens.sources.versions import write_version
 
 
 def duplicate_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -43,26 +44,21 @@ def ledger_fraud_run(spark: SparkSession, root: str, out: str | None = None) ->
     The journal is scanned once: its needed columns are persisted (memory,
     spilling to disk; lost blocks are recomputed from the scan) and the
     duplicate and anomaly tables are written from that copy at the same time. The scorecard is built from the two
-    written tables. Each table is overwritten, so a rerun replaces the
-    previous night's output. Returns one row per table with its row count and
+    written tables. Each table is written as a new version, so a rerun
+    replaces the previous night's output without deleting it. Returns one row per table with its row count and
     the number of CRITICAL rows.
     """
     out = out or f"{output_root(spark)}/ledger_fraud_run"
     journal = Feeds(spark, root).journal.select(*LEDGER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        paths = {name: f"{out}/{name}" for name in ("duplicate_payments", "expense_anomalies", "vendor_risk_scorecard")}
         with ThreadPoolExecutor(max_workers=2) as pool:
-            writes = [
-                pool.submit(lambda: fr.duplicate_payments(journal).write.mode("overwrite")
-                            .parquet(paths["duplicate_payments"])),
-                pool.submit(lambda: fr.expense_anomalies(journal).write.mode("overwrite")
-                            .parquet(paths["expense_anomalies"])),
-            ]
-            for w in writes:
-                w.result()
+            dups_write = pool.submit(write_version, fr.duplicate_payments(journal), f"{out}/duplicate_payments")
+            anomalies_write = pool.submit(write_version, fr.expense_anomalies(journal), f"{out}/expense_anomalies")
+            paths = {"duplicate_payments": dups_write.result(), "expense_anomalies": anomalies_write.result()}
         dups = spark.read.parquet(paths["duplicate_payments"])
         anomalies = spark.read.parquet(paths["expense_anomalies"])
-        fr.vendor_risk_scorecard(dups, anomalies, journal).write.mode("overwrite").parquet(paths["vendor_risk_scorecard"])
+        paths["vendor_risk_scorecard"] = write_version(fr.vendor_risk_scorecard(dups, anomalies, journal),
+                                                       f"{out}/vendor_risk_scorecard")
     finally:
         journal.unpersist()
 

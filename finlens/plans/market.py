@@ -7,21 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from finlens.operators import market as mk
 from finlens.plans.feeds import Feeds
 from finlens.session import output_root
+from finlens.sources.versions import write_version
 
 
 def price_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Daily price load: latest delivery per company and day into the price fact.
 
     Rows for unknown companies go to a reject table. Both tables are written
-    whole from the full feed with overwrite, so a rerun or a restart after a
-    stop leaves the same table, and a later correction replaces its day.
+    whole from the full feed as a new version (see ``finlens.sources.versions``),
+    so a rerun or a restart after a stop leaves the same current table, and a
+    later correction replaces its day.
     """
     f = Feeds(spark, root)
     out = out or f"{output_root(spark)}/price_load"
     _, rejects = mk.known_company(f.prices, f.companies)
-    mk.price_fact(f.prices, f.companies).write.mode("overwrite").parquet(f"{out}/price_fact")
-    rejects.write.mode("overwrite").parquet(f"{out}/price_rejects")
-    return spark.read.parquet(f"{out}/price_fact")
+    fact = write_version(mk.price_fact(f.prices, f.companies), f"{out}/price_fact")
+    write_version(rejects, f"{out}/price_rejects")
+    return spark.read.parquet(fact)
 
 
 def technical_indicators(spark: SparkSession, root: str) -> DataFrame:

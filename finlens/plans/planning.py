@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from finlens.operators import planning as pl
 from finlens.plans.feeds import Feeds
 from finlens.session import output_root
+from finlens.sources.versions import write_version
 
 
 def actuals_close_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Monthly close: write the closed actuals table (final rows supersede preliminary ones).
 
-    The table is rebuilt from the whole feed and overwritten, so loading the
-    same feed again, or after a stop, yields the same table.
+    The table is rebuilt from the whole feed as a new version, so loading the
+    same feed again, or after a stop, yields the same current table.
     """
     out = out or f"{output_root(spark)}/actuals_close_load/closed_actuals"
-    pl.closed_actuals(Feeds(spark, root).actuals).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(write_version(pl.closed_actuals(Feeds(spark, root).actuals), out))
 
 
 def budget_unpivot(spark: SparkSession, root: str) -> DataFrame:

@@ -3,10 +3,10 @@
 Both jobs keep a table that is updated once per micro-batch, merge-on-read:
 ``foreachBatch`` aggregates the batch's rows to one partial row per key
 (latest delivery and delivery count, or payment count and total) and writes
-it to ``<table>/updates/batch_id=<n>``, overwriting that one folder. A
-batch replayed after a restart therefore replaces its own output instead of
-adding to it, and the checkpoint makes Spark replay exactly the batches
-that were not committed. The current table merges the partials per key
+it to ``<table>/updates/batch_id=<n>/attempt=<id>``. A batch replayed
+after a restart (the checkpoint makes Spark replay exactly the batches it
+had not committed) writes a second attempt of the same rows; readers keep
+one attempt per batch, so nothing is counted twice and nothing is deleted. The current table merges the partials per key
 (the latest of the latest deliveries, the sum of the counts), so it does
 not depend on the order or batching in which rows arrive, and no streaming
 state grows with the keys. Only the journal de-duplication keeps state:
@@ -16,6 +16,7 @@ every transaction key seen, in RocksDB.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,14 +51,27 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def write_partials(table: str, partial):
-    """A ``foreachBatch`` function writing ``partial(batch)`` to the batch's own log folder."""
+    """A ``foreachBatch`` function writing ``partial(batch)`` as a new attempt of the batch's log folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        partial(batch).write.mode("overwrite").parquet(f"{table}/updates/batch_id={batch_id}")
+        partial(batch).write.parquet(f"{table}/updates/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     return write
 
 
+def read_log(spark: SparkSession, table: str) -> DataFrame:
+    """The update log of ``table`` with one attempt per batch (attempts of a batch hold the same rows)."""
+    base = f"{table}/updates"
+    chosen: dict[str, str] = {}
+    for f in spark.read.parquet(base).inputFiles():
+        parts = f.split("/")
+        batch = next(p for p in parts if p.startswith("batch_id="))
+        attempt = next(p for p in parts if p.startswith("attempt="))
+        chosen[batch] = max(chosen.get(batch, attempt), attempt)
+    paths = [f"{base}/{b}/{a}" for b, a in sorted(chosen.items())]
+    return spark.read.option("basePath", base).parquet(*paths).drop("attempt")
+
+
 def _start(stream: DataFrame, table: str, checkpoint: str, partial, available_now: bool) -> StreamingQuery:
     writer = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(write_partials(table, partial)))
@@ -85,7 +99,7 @@ def start_price_ingest(prices: DataFrame, table: str, checkpoint: str, available
 
 def current_prices(spark: SparkSession, table: str) -> DataFrame:
     """One row per company and day: the latest delivery over all batches and the number of deliveries."""
-    merged = spark.read.parquet(f"{table}/updates").groupBy(*PRICE_KEY).agg(
+    merged = read_log(spark, table).groupBy(*PRICE_KEY).agg(
         F.max("latest").alias("latest"), F.sum("deliveries").alias("deliveries"))
     return merged.select(*PRICE_KEY, F.col("latest.stock_price_key").alias("stock_price_key"),
                          F.col("latest.close_price").alias("close_price"), "deliveries")
@@ -125,6 +139,6 @@ def start_payee_totals(clean: DataFrame, table: str, checkpoint: str, available_
 
 
 def current_payee_totals(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(f"{table}/updates").groupBy(*PAYEE_DAY).agg(
+    return read_log(spark, table).groupBy(*PAYEE_DAY).agg(
         F.sum("payment_count").alias("payment_count"),
         F.sum("payment_total").cast("decimal(30,4)").alias("payment_total"))

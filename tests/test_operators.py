@@ -290,3 +290,41 @@ def test_plans_have_no_python_rows_or_cartesian_products(spark, data_root, how):
     plan = job(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
+
+
+ESG_SCHEMA = (
+    "esg_key bigint, company_key bigint, report_year smallint, data_source string, "
+    "scope1_emissions_tco2e decimal(16,2), scope2_emissions_tco2e decimal(16,2), scope3_emissions_tco2e decimal(16,2), "
+    "energy_consumption_gwh decimal(14,4), renewable_energy_pct decimal(8,4), waste_recycled_pct decimal(8,4), "
+    "total_employees int, female_employees_pct decimal(8,4), female_mgmt_pct decimal(8,4), "
+    "employee_turnover_pct decimal(8,4), training_hours_per_emp decimal(10,2), board_size smallint, "
+    "independent_directors_pct decimal(8,4), female_board_pct decimal(8,4), ceo_pay_ratio decimal(10,2), "
+    "has_esg_committee boolean, has_climate_targets boolean, net_zero_target_year smallint, created_at timestamp_ntz"
+)
+
+
+def test_esg_scores_for_lone_companies_and_missing_flags(spark):
+    from finlens.operators import esg
+
+    # Made-up companies, each alone in its sector.
+    companies = spark.createDataFrame([
+        (1, "C1", "10", True), (2, "C2", "20", True),
+    ], "company_key bigint, company_id string, gics_sector_code string, is_current boolean")
+    reports = spark.createDataFrame([
+        (1, 1, 2024, "ANNUAL_REPORT", D("10"), D("5"), None, D("2"), D("30"), D("40"), 100, D("50"), D("30"),
+         D("10"), D("20"), 9, D("60"), D("30"), D("100"), True, False, None, None),
+        (2, 2, 2024, "THIRD_PARTY", D("10"), D("5"), None, D("2"), D("30"), D("40"), 100, D("50"), D("30"),
+         D("10"), D("20"), 9, D("60"), D("30"), D("100"), None, True, None, None),
+    ], ESG_SCHEMA)
+    income = spark.createDataFrame([], "income_stmt_key bigint, company_key bigint, period_type string, "
+                                       "fiscal_year smallint, filing_date date, total_revenue decimal(20,4)")
+    income = income.select(*income.columns, *[F.lit(None).cast("decimal(20,4)").alias(c) for c in [
+        "product_revenue", "service_revenue", "cost_of_revenue", "research_development", "selling_general_admin",
+        "depreciation_amortization", "total_operating_expenses", "operating_income", "interest_expense",
+        "interest_income", "ebt", "income_tax_expense", "net_income", "eps_basic", "eps_diluted",
+        "shares_basic_m"]])
+    got = {r.company_id: r for r in esg.esg_scores(reports, income, companies).collect()}
+    lone = got["C1"]
+    assert (lone.environmental_score, lone.social_score, lone.governance_score) == (40.0, 30.0, 35.0)
+    assert lone.composite_score == 35.5 and lone.esg_rating == "BB"
+    assert got["C2"].governance_score is None and got["C2"].esg_rating == "B"

@@ -18,7 +18,7 @@ RECENT_DAYS = 7
 
 
 def _boundaries(unit: str, start: Column, end: Column) -> Column:
-    """Number of ``unit`` boundaries crossed from ``start`` to ``end``, as SQL Server's DATEDIFF counts."""
+    """Number of ``unit`` boundaries crossed from ``start`` to ``end`` (10:59 to 11:01 is one hour)."""
     return F.timestamp_diff(unit, F.date_trunc(unit, start), F.date_trunc(unit, end))
 
 

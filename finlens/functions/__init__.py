@@ -1,15 +1,22 @@
-"""Shared column expressions."""
+"""Shared column expressions, as Columns and as SQL text."""
 
 from finlens.functions.exprs import (
     band,
     col_of,
     dbl,
+    dbl_sql,
     first_present,
     nz,
+    nz_sql,
     ratio,
+    ratio_sql,
     rnd,
     rnd_bounded,
+    rnd_sql,
     status_light,
 )
 
-__all__ = ["band", "col_of", "dbl", "first_present", "nz", "ratio", "rnd", "rnd_bounded", "status_light"]
+__all__ = [
+    "band", "col_of", "dbl", "dbl_sql", "first_present", "nz", "nz_sql", "ratio", "ratio_sql", "rnd", "rnd_bounded",
+    "rnd_sql", "status_light",
+]

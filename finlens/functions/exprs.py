@@ -87,3 +87,29 @@ def status_light(value: ColumnOrName, green: float, amber: float, higher_is_bett
     """GREEN / AMBER / RED traffic light; a NULL metric is RED."""
     op = ">=" if higher_is_better else "<="
     return band(value, [(op, green, "GREEN"), (op, amber, "AMBER")], "RED")
+
+
+# --------------------------------------------------------------------------
+# The same helpers as SQL text, for projections with many columns: a whole
+# ``selectExpr`` is one call into the JVM instead of one per function.
+
+
+def dbl_sql(expr: str) -> str:
+    return f"CAST(({expr}) AS DOUBLE)"
+
+
+def nz_sql(expr: str) -> str:
+    """NULL counts as zero (keeps the input's type)."""
+    return f"coalesce({expr}, 0)"
+
+
+def ratio_sql(num: str, den: str) -> str:
+    """num / den in doubles, NULL when den is zero or NULL (as ``ratio``)."""
+    return f"try_divide({dbl_sql(num)}, {dbl_sql(den)})"
+
+
+def rnd_sql(expr: str, places: int) -> str:
+    """Round half away from zero on the value taken to 12 decimals (as ``rnd``)."""
+    x = dbl_sql(expr)
+    return (f"coalesce(CAST(round(try_cast({x} AS DECIMAL(38,12)), {places}) AS DOUBLE), "
+            f"round({x}, {places}))")

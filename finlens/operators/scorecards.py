@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finlens.functions import dbl, nz, ratio, rnd, status_light
+from finlens.functions import dbl, nz, ratio, rnd, rnd_sql
 from finlens.operators.companies import latest_per_key
 from finlens.operators.statements import (
     CY,
@@ -35,41 +35,40 @@ SCORECARD_LIMITS = [
 STATUS_COLUMNS = [name for name, *_ in SCORECARD_LIMITS]
 
 
-def _greens(cols: Sequence[str]) -> Column:
-    total = F.lit(0)
-    for c in cols:
-        total = total + F.when(F.col(c) == "GREEN", 1).otherwise(0)
-    return total.cast("int")
+def _greens_sql(cols: Sequence[str]) -> str:
+    return " + ".join(f"CASE WHEN {c} = 'GREEN' THEN 1 ELSE 0 END" for c in cols)
+
+
+def _status_sql(metric: str, green: float, amber: float, higher_is_better: bool) -> str:
+    """GREEN / AMBER / RED traffic light; a NULL metric is RED (as ``status_light``)."""
+    op = ">=" if higher_is_better else "<="
+    return f"CASE WHEN {metric} {op} {green} THEN 'GREEN' WHEN {metric} {op} {amber} THEN 'AMBER' ELSE 'RED' END"
 
 
 def scorecard_frame(income: DataFrame, balance: DataFrame, cash: DataFrame, companies: DataFrame) -> DataFrame:
     """Ratios and trends with the five traffic-light statuses attached."""
     t = with_trends(ratio_frame(income, balance, cash, companies))
-    return t.withColumns({
-        name: status_light(metric, green, amber, higher) for name, metric, green, amber, higher in SCORECARD_LIMITS
-    })
+    return t.selectExpr("*", *[f"{_status_sql(metric, green, amber, higher)} AS {name}"
+                               for name, metric, green, amber, higher in SCORECARD_LIMITS])
 
 
-def performance_band(green_count: Column) -> Column:
-    return (F.when(green_count >= 4, "STRONG PERFORMER")
-            .when(green_count >= 2, "ADEQUATE PERFORMER")
-            .otherwise("UNDERPERFORMER"))
+PERFORMANCE_BAND_SQL = ("CASE WHEN green_count >= 4 THEN 'STRONG PERFORMER' "
+                        "WHEN green_count >= 2 THEN 'ADEQUATE PERFORMER' ELSE 'UNDERPERFORMER' END")
 
 
 def executive_scorecard(income: DataFrame, balance: DataFrame, cash: DataFrame, companies: DataFrame) -> DataFrame:
     """Five traffic-light statuses per company-year and an overall performance band."""
-    s = scorecard_frame(income, balance, cash, companies).withColumn("green_count", _greens(STATUS_COLUMNS))
-    return s.select(*CY, *STATUS_COLUMNS, "green_count", performance_band(F.col("green_count")).alias("performance_band"))
+    s = scorecard_frame(income, balance, cash, companies).selectExpr(
+        *CY, *STATUS_COLUMNS, f"CAST({_greens_sql(STATUS_COLUMNS)} AS INT) AS green_count")
+    return s.selectExpr("*", f"{PERFORMANCE_BAND_SQL} AS performance_band")
 
 
 def kpi_traffic_lights(income: DataFrame, balance: DataFrame, cash: DataFrame, companies: DataFrame) -> DataFrame:
     """The five statuses with a green count whose cash test is positive FCF in millions."""
-    s = scorecard_frame(income, balance, cash, companies)
-    fcf_positive = F.when(rnd(dbl("free_cash_flow") / 1e6, 2) > 0, 1).otherwise(0)
-    return s.select(
+    fcf_positive = f"CASE WHEN {rnd_sql('CAST(free_cash_flow AS DOUBLE) / 1e6', 2)} > 0 THEN 1 ELSE 0 END"
+    return scorecard_frame(income, balance, cash, companies).selectExpr(
         *CY, *STATUS_COLUMNS,
-        (_greens(STATUS_COLUMNS[:4]) + fcf_positive).cast("int").alias("kpi_green_count"),
-    )
+        f"CAST({_greens_sql(STATUS_COLUMNS[:4])} + {fcf_positive} AS INT) AS kpi_green_count")
 
 
 # Shock scenarios: (name, EBITDA shock in basis points, interest-cost shock in basis points).

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finlens.functions import dbl, nz, ratio, rnd
+from finlens.functions import dbl, nz, nz_sql, ratio, ratio_sql, rnd, rnd_sql
 from finlens.operators.companies import company_versions, current_companies, latest_per_key
 
 STATEMENT_KEYS = {
@@ -87,23 +87,23 @@ def statement_years(companies: DataFrame, **statements: DataFrame) -> DataFrame:
     measures sit side by side (NULL where that statement is missing) with a
     ``has_<kind>`` flag each. The statements are stacked and shuffled once
     on ``company_id``, de-duplicated per kind and folded into one row per
-    company-year by an aggregate on that same partitioning, so no join
-    between statements re-shuffles them.
+    company-year by a hash aggregate on that same partitioning (the kinds'
+    measure columns are disjoint), so no join between statements re-shuffles
+    them.
     """
     stacked = None
     for kind, df in statements.items():
         key = STATEMENT_KEYS[kind]
-        rows = _annual_rows(df, companies, kind).select(
-            *CY, F.lit(kind).alias("_kind"), F.col(key).alias("_key"), "filing_date",
-            F.struct(key, *MEASURES[kind]).alias(kind))
+        rows = _annual_rows(df, companies, kind).selectExpr(
+            *CY, f"'{kind}' AS _kind", f"{key} AS _key", "filing_date", f"true AS has_{kind}", *MEASURES[kind])
         stacked = rows if stacked is None else stacked.unionByName(rows, allowMissingColumns=True)
     latest = latest_per_key(stacked.repartition("company_id"), [*CY, "_kind"], _latest_filing("_key"))
-    merged = latest.groupBy(*CY).agg(*[F.max(kind).alias(kind) for kind in statements])
-    return merged.select(
-        *CY,
-        *[F.col(kind).isNotNull().alias(f"has_{kind}") for kind in statements],
-        *[F.col(f"{kind}.{c}").alias(c) for kind in statements for c in MEASURES[kind]],
-    )
+    # Each kind's columns are NULL on the other kinds' rows, so max() picks the one value.
+    flags = [f"has_{kind}" for kind in statements]
+    measures = [c for kind in statements for c in MEASURES[kind]]
+    merged = latest.groupBy(*CY).agg({c: "max" for c in flags + measures})
+    return merged.selectExpr(*CY, *[f"coalesce(`max({c})`, false) AS {c}" for c in flags],
+                             *[f"`max({c})` AS {c}" for c in measures])
 
 
 def with_sector(df: DataFrame, companies: DataFrame) -> DataFrame:
@@ -147,14 +147,15 @@ def ratio_inputs(income: DataFrame, balance: DataFrame, cash: DataFrame, compani
     """
     joined = statement_years(companies, income=income, balance=balance, cash=cash).filter(
         F.col("has_income") & F.col("has_balance"))
-    filled = [nz(c).alias(c) for c in INCOME_MEASURES + BALANCE_MEASURES + ["cash_from_operations", "capital_expenditures"]]
-    base = joined.select(*CY, *filled)
-    return base.withColumns({
-        "ebitda": F.col("operating_income") + F.col("depreciation_amortization"),
-        "net_debt": F.col("short_term_debt") + F.col("long_term_debt") - F.col("cash_equivalents")
-        - F.col("short_term_investments"),
-        "free_cash_flow": F.col("cash_from_operations") + F.col("capital_expenditures"),
-    })
+    filled = INCOME_MEASURES + BALANCE_MEASURES + ["cash_from_operations", "capital_expenditures"]
+    z = nz_sql
+    return joined.selectExpr(
+        *CY, *[f"{z(c)} AS {c}" for c in filled],
+        f"{z('operating_income')} + {z('depreciation_amortization')} AS ebitda",
+        f"{z('short_term_debt')} + {z('long_term_debt')} - {z('cash_equivalents')} - {z('short_term_investments')}"
+        " AS net_debt",
+        f"{z('cash_from_operations')} + {z('capital_expenditures')} AS free_cash_flow",
+    )
 
 
 RATIO_COLUMNS = [
@@ -165,41 +166,45 @@ RATIO_COLUMNS = [
 ]
 
 
-def _pct(num: Column | str, den: Column | str, places: int = 2) -> Column:
-    return rnd(ratio(num, den) * 100, places)
+_COMPANY_ORDER = "PARTITION BY company_id ORDER BY fiscal_year"
+
+
+def _pct_sql(num: str, den: str, places: int = 2) -> str:
+    return rnd_sql(f"{ratio_sql(num, den)} * 100", places)
 
 
 def with_ratios(base: DataFrame) -> DataFrame:
-    """Add the twenty ratio columns to ``ratio_inputs`` rows."""
-    w2 = _company_window((-1, 0))
-    rev = F.col("total_revenue")
-    interest_abs = F.abs(F.col("interest_expense"))
-    coverage_den = F.when(interest_abs == 0, F.lit(1)).otherwise(interest_abs)
-    avg_assets = F.avg(dbl("total_assets")).over(w2)
-    avg_equity = F.avg(dbl("total_equity")).over(w2)
-    debt_capital = F.col("total_equity") + F.col("short_term_debt") + F.col("long_term_debt")
-    return base.withColumns({
-        "gross_margin_pct": _pct(rev - F.col("cost_of_revenue"), rev),
-        "ebitda_margin_pct": _pct("ebitda", rev),
-        "operating_margin_pct": _pct("operating_income", rev),
-        "net_margin_pct": _pct("net_income", rev),
-        "roa_pct": rnd(ratio("net_income", avg_assets) * 100, 2),
-        "roe_pct": rnd(ratio("net_income", avg_equity) * 100, 2),
-        "roic_pct": _pct(dbl("net_income") + 0.79 * dbl("interest_expense"), debt_capital),
-        "current_ratio": rnd(ratio("total_current_assets", "total_current_liabilities"), 3),
-        "quick_ratio": rnd(ratio(F.col("total_current_assets") - F.col("inventories"), "total_current_liabilities"), 3),
-        "cash_ratio": rnd(ratio("cash_equivalents", "total_current_liabilities"), 3),
-        "debt_to_equity": rnd(ratio("total_liabilities", "total_equity"), 3),
-        "debt_to_assets": rnd(ratio("total_liabilities", "total_assets"), 3),
-        "interest_coverage": rnd(ratio("ebitda", coverage_den), 2),
-        "net_debt_to_ebitda": rnd(ratio("net_debt", "ebitda"), 2),
-        "asset_turnover": rnd(ratio(rev, "total_assets"), 3),
-        "receivables_turnover": rnd(ratio(rev, "accounts_receivable_net"), 3),
-        "dso_days": rnd(ratio(365 * dbl("accounts_receivable_net"), rev), 1),
-        "dpo_days": rnd(ratio(365 * dbl("accounts_payable"), rev), 1),
-        "fcf_margin_pct": _pct("free_cash_flow", rev),
-        "fcf_to_net_income": rnd(ratio("free_cash_flow", "net_income"), 3),
-    })
+    """Add the twenty ratio columns to ``ratio_inputs`` rows (inputs are already NULL-filled).
+
+    ROA and ROE divide by the mean of this and the company's previous row's
+    assets and equity. Interest coverage takes zero interest as 1.
+    """
+    mean2 = "avg(CAST({} AS DOUBLE)) OVER (" + _COMPANY_ORDER + " ROWS BETWEEN 1 PRECEDING AND CURRENT ROW)"
+    cover = "CASE WHEN abs(interest_expense) = 0 THEN 1 ELSE abs(interest_expense) END"
+    exprs = {
+        "gross_margin_pct": _pct_sql("total_revenue - cost_of_revenue", "total_revenue"),
+        "ebitda_margin_pct": _pct_sql("ebitda", "total_revenue"),
+        "operating_margin_pct": _pct_sql("operating_income", "total_revenue"),
+        "net_margin_pct": _pct_sql("net_income", "total_revenue"),
+        "roa_pct": _pct_sql("net_income", mean2.format("total_assets")),
+        "roe_pct": _pct_sql("net_income", mean2.format("total_equity")),
+        "roic_pct": _pct_sql("CAST(net_income AS DOUBLE) + 0.79 * CAST(interest_expense AS DOUBLE)",
+                             "total_equity + short_term_debt + long_term_debt"),
+        "current_ratio": rnd_sql(ratio_sql("total_current_assets", "total_current_liabilities"), 3),
+        "quick_ratio": rnd_sql(ratio_sql("total_current_assets - inventories", "total_current_liabilities"), 3),
+        "cash_ratio": rnd_sql(ratio_sql("cash_equivalents", "total_current_liabilities"), 3),
+        "debt_to_equity": rnd_sql(ratio_sql("total_liabilities", "total_equity"), 3),
+        "debt_to_assets": rnd_sql(ratio_sql("total_liabilities", "total_assets"), 3),
+        "interest_coverage": rnd_sql(ratio_sql("ebitda", cover), 2),
+        "net_debt_to_ebitda": rnd_sql(ratio_sql("net_debt", "ebitda"), 2),
+        "asset_turnover": rnd_sql(ratio_sql("total_revenue", "total_assets"), 3),
+        "receivables_turnover": rnd_sql(ratio_sql("total_revenue", "accounts_receivable_net"), 3),
+        "dso_days": rnd_sql(ratio_sql("365 * CAST(accounts_receivable_net AS DOUBLE)", "total_revenue"), 1),
+        "dpo_days": rnd_sql(ratio_sql("365 * CAST(accounts_payable AS DOUBLE)", "total_revenue"), 1),
+        "fcf_margin_pct": _pct_sql("free_cash_flow", "total_revenue"),
+        "fcf_to_net_income": rnd_sql(ratio_sql("free_cash_flow", "net_income"), 3),
+    }
+    return base.selectExpr("*", *[f"{e} AS {name}" for name, e in exprs.items()])
 
 
 def ratio_frame(income: DataFrame, balance: DataFrame, cash: DataFrame, companies: DataFrame) -> DataFrame:
@@ -212,32 +217,37 @@ def financial_ratios(income: DataFrame, balance: DataFrame, cash: DataFrame, com
     return with_ratios(ratio_inputs(income, balance, cash, companies)).select(*CY, *RATIO_COLUMNS)
 
 
-def _growth(c: str, places: int = 2) -> Column:
-    prev = F.lag(c).over(_company_window())
-    return rnd(ratio(dbl(c) - dbl(prev), F.abs(dbl(prev))) * 100, places)
+def _growth_sql(c: str, places: int = 2) -> str:
+    prev = f"lag({c}) OVER ({_COMPANY_ORDER})"
+    return rnd_sql(f"{ratio_sql(f'CAST({c} AS DOUBLE) - CAST({prev} AS DOUBLE)', f'abs({prev})')} * 100", places)
 
 
-def _cagr(c: str, rows_back: int, places: int) -> Column:
-    back = F.lag(c, rows_back).over(_company_window())
-    growth_ratio = ratio(c, back)
-    return F.when(growth_ratio > 0, rnd((F.pow(growth_ratio, 1.0 / 3.0) - 1) * 100, places))
+def _cagr_sql(c: str, rows_back: int, places: int) -> str:
+    growth_ratio = ratio_sql(c, f"lag({c}, {rows_back}) OVER ({_COMPANY_ORDER})")
+    return f"CASE WHEN {growth_ratio} > 0 THEN {rnd_sql(f'(pow({growth_ratio}, 1.0 / 3.0) - 1) * 100', places)} END"
 
 
 def with_trends(ratios: DataFrame) -> DataFrame:
-    """Add growth, CAGR, rolling margin, sector-year ranks and cumulative FCF."""
-    sector_year = Window.partitionBy("gics_sector_code", "fiscal_year")
-    return ratios.withColumns({
-        "revenue_growth_pct": _growth("total_revenue"),
-        "net_income_growth_pct": _growth("net_income"),
-        "ebitda_growth_pct": _growth("ebitda"),
-        "eps_growth_pct": _growth("eps_diluted"),
-        "revenue_cagr_3y_pct": _cagr("total_revenue", 3, 2),
-        "net_margin_3y_avg": rnd(F.avg("net_margin_pct").over(_company_window((-2, 0))), 2),
-        "roe_rank": F.rank().over(sector_year.orderBy(F.col("roe_pct").desc_nulls_last())),
-        "net_margin_pct_rank": rnd(F.percent_rank().over(sector_year.orderBy(F.col("net_margin_pct").asc_nulls_first())), 4),
-        "cumulative_fcf_m": F.sum(rnd(dbl("free_cash_flow") / 1e6, 2)).over(
-            _company_window((Window.unboundedPreceding, 0))),
-    })
+    """Add growth, CAGR, rolling margin, sector-year ranks and cumulative FCF.
+
+    "Previous" is the company's previous row, even across missing years.
+    """
+    sector_year = "PARTITION BY gics_sector_code, fiscal_year"
+    exprs = {
+        "revenue_growth_pct": _growth_sql("total_revenue"),
+        "net_income_growth_pct": _growth_sql("net_income"),
+        "ebitda_growth_pct": _growth_sql("ebitda"),
+        "eps_growth_pct": _growth_sql("eps_diluted"),
+        "revenue_cagr_3y_pct": _cagr_sql("total_revenue", 3, 2),
+        "net_margin_3y_avg": rnd_sql(
+            f"avg(net_margin_pct) OVER ({_COMPANY_ORDER} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)", 2),
+        "roe_rank": f"rank() OVER ({sector_year} ORDER BY roe_pct DESC NULLS LAST)",
+        "net_margin_pct_rank": rnd_sql(
+            f"percent_rank() OVER ({sector_year} ORDER BY net_margin_pct ASC NULLS FIRST)", 4),
+        "cumulative_fcf_m": f"sum({rnd_sql('CAST(free_cash_flow AS DOUBLE) / 1e6', 2)}) OVER "
+                            f"({_COMPANY_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)",
+    }
+    return ratios.selectExpr("*", *[f"{e} AS {name}" for name, e in exprs.items()])
 
 
 TREND_COLUMNS = [

@@ -262,35 +262,37 @@ def financial_trends(income: DataFrame, balance: DataFrame, cash: DataFrame, com
 
 
 def ranking_engine(income: DataFrame, balance: DataFrame, cash: DataFrame, companies: DataFrame) -> DataFrame:
-    """Sector-year, year and company-history rankings for every company-year."""
+    """Sector-year, year and company-history rankings for every company-year.
+
+    Ties in ``ntile`` and ``row_number`` are broken by company_id; NULL
+    metrics sort last in descending orders and first in ascending ones.
+    """
     r = ratio_frame(income, balance, cash, companies)
-    sy = Window.partitionBy("gics_sector_code", "fiscal_year")
-    yr = Window.partitionBy("fiscal_year")
-    hist = Window.partitionBy("company_id").orderBy("fiscal_year")
-    whole = hist.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ebitda_desc = F.col("ebitda_margin_pct").desc_nulls_last()
-    roe_desc = F.col("roe_pct").desc_nulls_last()
-    return r.select(
-        *CY,
-        F.rank().over(sy.orderBy(ebitda_desc)).alias("ebitda_margin_rank"),
-        F.ntile(5).over(sy.orderBy(ebitda_desc, "company_id")).alias("ebitda_margin_quintile"),
-        F.dense_rank().over(sy.orderBy(roe_desc)).alias("roe_dense_rank"),
-        F.cume_dist().over(sy.orderBy(F.col("roe_pct").asc_nulls_first())).alias("roe_cume_dist"),
-        rnd(F.percent_rank().over(sy.orderBy(F.col("net_margin_pct").asc_nulls_first())) * 100, 1)
-        .alias("net_margin_percentile"),
-        rnd(ratio("total_revenue", F.sum("total_revenue").over(sy)) * 100, 2).alias("revenue_share_pct"),
-        F.row_number().over(yr.orderBy(F.col("total_revenue").desc_nulls_last(), "company_id"))
-        .alias("revenue_row_number"),
-        F.ntile(4).over(yr.orderBy(roe_desc, "company_id")).alias("roe_quartile"),
-        F.lag("total_revenue").over(hist).alias("prev_revenue"),
-        F.lead("total_revenue").over(hist).alias("next_revenue"),
-        F.first("total_revenue").over(whole).alias("first_revenue"),
-        F.last("total_revenue").over(whole).alias("last_revenue"),
-        F.sum("net_income").over(hist.rowsBetween(Window.unboundedPreceding, 0))
-        .cast("decimal(30,4)").alias("running_net_income"),
-        rnd(F.avg("ebitda_margin_pct").over(hist.rowsBetween(-2, 0)), 2).alias("ebitda_margin_3y_avg"),
-        rnd(F.stddev_samp("roe_pct").over(hist.rowsBetween(-4, 0)), 2).alias("roe_stddev_5y"),
-    )
+    sy = "PARTITION BY gics_sector_code, fiscal_year"
+    yr = "PARTITION BY fiscal_year"
+    whole = f"{_COMPANY_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    exprs = {
+        "ebitda_margin_rank": f"rank() OVER ({sy} ORDER BY ebitda_margin_pct DESC NULLS LAST)",
+        "ebitda_margin_quintile": f"ntile(5) OVER ({sy} ORDER BY ebitda_margin_pct DESC NULLS LAST, company_id)",
+        "roe_dense_rank": f"dense_rank() OVER ({sy} ORDER BY roe_pct DESC NULLS LAST)",
+        "roe_cume_dist": f"cume_dist() OVER ({sy} ORDER BY roe_pct ASC NULLS FIRST)",
+        "net_margin_percentile": rnd_sql(
+            f"percent_rank() OVER ({sy} ORDER BY net_margin_pct ASC NULLS FIRST) * 100", 1),
+        "revenue_share_pct": rnd_sql(ratio_sql("total_revenue", f"sum(total_revenue) OVER ({sy})") + " * 100", 2),
+        "revenue_row_number": f"row_number() OVER ({yr} ORDER BY total_revenue DESC NULLS LAST, company_id)",
+        "roe_quartile": f"ntile(4) OVER ({yr} ORDER BY roe_pct DESC NULLS LAST, company_id)",
+        "prev_revenue": f"lag(total_revenue) OVER ({_COMPANY_ORDER})",
+        "next_revenue": f"lead(total_revenue) OVER ({_COMPANY_ORDER})",
+        "first_revenue": f"first(total_revenue) OVER ({whole})",
+        "last_revenue": f"last(total_revenue) OVER ({whole})",
+        "running_net_income": f"CAST(sum(net_income) OVER ({_COMPANY_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND "
+                              "CURRENT ROW) AS DECIMAL(30,4))",
+        "ebitda_margin_3y_avg": rnd_sql(
+            f"avg(ebitda_margin_pct) OVER ({_COMPANY_ORDER} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)", 2),
+        "roe_stddev_5y": rnd_sql(
+            f"stddev_samp(roe_pct) OVER ({_COMPANY_ORDER} ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)", 2),
+    }
+    return r.selectExpr(*CY, *[f"{e} AS {name}" for name, e in exprs.items()])
 
 
 def financial_summary(income: DataFrame, balance: DataFrame, cash: DataFrame, companies: DataFrame,
@@ -397,22 +399,26 @@ def income_base(income: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def revenue_trend(income: DataFrame, companies: DataFrame) -> DataFrame:
-    """Revenue growth, CAGR, rolling mean, sector rank and share, cumulative revenue."""
+    """Revenue growth, CAGR, rolling mean, sector rank and share, cumulative revenue.
+
+    NULL revenue ranks last and counts as 0 in sums.
+    """
     b = with_sector(income_base(income, companies), companies)
-    sy = Window.partitionBy("gics_sector_code", "fiscal_year")
-    rev = F.col("total_revenue")
-    return b.select(
-        *CY, "total_revenue",
-        _growth("total_revenue", 1).alias("revenue_growth_pct"),
-        _cagr("total_revenue", 3, 1).alias("cagr_3y_pct"),
-        rnd(F.avg(dbl(rev)).over(_company_window((-2, 0))), 2).alias("revenue_3y_avg"),
-        F.rank().over(sy.orderBy(rev.desc_nulls_last())).alias("sector_rank"),
-        rnd(F.percent_rank().over(sy.orderBy(rev.asc_nulls_last())) * 100, 0).alias("sector_percentile"),
-        (F.max(rev).over(sy) - rev).alias("gap_to_leader"),
-        rnd(ratio(100 * dbl(rev), F.sum(nz(rev)).over(sy)), 2).alias("sector_share_pct"),
-        F.sum(nz(rev)).over(_company_window((Window.unboundedPreceding, 0))).cast("decimal(30,4)")
-        .alias("cumulative_revenue"),
-    )
+    sy = "PARTITION BY gics_sector_code, fiscal_year"
+    exprs = {
+        "revenue_growth_pct": _growth_sql("total_revenue", 1),
+        "cagr_3y_pct": _cagr_sql("total_revenue", 3, 1),
+        "revenue_3y_avg": rnd_sql(
+            f"avg(CAST(total_revenue AS DOUBLE)) OVER ({_COMPANY_ORDER} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)", 2),
+        "sector_rank": f"rank() OVER ({sy} ORDER BY total_revenue DESC NULLS LAST)",
+        "sector_percentile": rnd_sql(f"percent_rank() OVER ({sy} ORDER BY total_revenue ASC NULLS LAST) * 100", 0),
+        "gap_to_leader": f"max(total_revenue) OVER ({sy}) - total_revenue",
+        "sector_share_pct": rnd_sql(ratio_sql("100 * CAST(total_revenue AS DOUBLE)",
+                                              f"sum({nz_sql('total_revenue')}) OVER ({sy})"), 2),
+        "cumulative_revenue": f"CAST(sum({nz_sql('total_revenue')}) OVER ({_COMPANY_ORDER} ROWS BETWEEN "
+                              "UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(30,4))",
+    }
+    return b.selectExpr(*CY, "total_revenue", *[f"{e} AS {name}" for name, e in exprs.items()])
 
 
 def _three_year_runs(df: DataFrame, value: str) -> DataFrame:

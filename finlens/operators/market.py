@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finlens.functions import dbl, ratio, rnd
+from finlens.functions import dbl, ratio, ratio_sql, rnd, rnd_sql
 from finlens.operators.companies import company_versions, current_companies
 
 
@@ -68,56 +68,75 @@ def adjusted_price() -> Column:
     return dbl(F.coalesce(F.col("adj_close_price"), F.col("close_price")))
 
 
+SERIES = "PARTITION BY company_key ORDER BY trade_date"
+
+
+def _trailing_sql(n: int) -> str:
+    """Window of this and the previous ``n - 1`` rows of the company's series (partial at the start)."""
+    return f"OVER ({SERIES} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
+ADJUSTED_PRICE_SQL = "CAST(coalesce(adj_close_price, close_price) AS DOUBLE) AS p"
+
+
 def technical_indicators(prices: DataFrame, companies: DataFrame) -> DataFrame:
-    """Return, moving averages, Bollinger bands, volatility and trend and band signals per day."""
-    s = latest_prices(prices, companies).select("company_key", "trade_date", adjusted_price().alias("p"))
-    prev = F.lag("p").over(_series())
-    s = s.withColumns({
-        "return_pct": rnd(ratio(F.col("p") - prev, prev) * 100, 4),
-        **{f"_ma{n}": F.avg("p").over(_trailing(n)) for n in (5, 20, 50, 200)},
-        "_sd20": F.coalesce(F.stddev_samp("p").over(_trailing(20)), F.lit(0.0)),
-    })
-    s = s.withColumn("_vol", F.stddev_samp("return_pct").over(_trailing(21)))
-    p, ma20, ma50, ma200 = F.col("p"), F.col("_ma20"), F.col("_ma50"), F.col("_ma200")
-    upper = ma20 + 2 * F.col("_sd20")
-    lower = ma20 - 2 * F.col("_sd20")
-    trend = (F.when((p > ma20) & (ma20 > ma50) & (ma50 > ma200), "STRONG UPTREND")
-             .when((p < ma20) & (ma20 < ma50) & (ma50 < ma200), "STRONG DOWNTREND")
-             .when(p > ma50, "MODERATE UPTREND")
-             .when(p < ma50, "MODERATE DOWNTREND")
-             .otherwise("SIDEWAYS"))
-    signal = (F.when(p > upper, "ABOVE UPPER BAND").when(p < lower, "BELOW LOWER BAND").otherwise("WITHIN BANDS"))
-    return s.select(
+    """Return, moving averages, Bollinger bands, volatility and trend and band signals per day.
+
+    All windows share one partitioning (company) and order (date); the
+    projections are SQL text, one call each.
+    """
+    prev = f"lag(p) OVER ({SERIES})"
+    s = latest_prices(prices, companies).selectExpr("company_key", "trade_date", ADJUSTED_PRICE_SQL).selectExpr(
+        "*", f"{rnd_sql(ratio_sql(f'p - {prev}', prev) + ' * 100', 4)} AS return_pct",
+        *[f"avg(p) {_trailing_sql(n)} AS _ma{n}" for n in (5, 20, 50, 200)],
+        f"coalesce(stddev_samp(p) {_trailing_sql(20)}, 0.0) AS _sd20",
+    ).selectExpr("*", f"stddev_samp(return_pct) {_trailing_sql(21)} AS _vol")
+    upper, lower = "(_ma20 + 2 * _sd20)", "(_ma20 - 2 * _sd20)"
+    trend = ("CASE WHEN p > _ma20 AND _ma20 > _ma50 AND _ma50 > _ma200 THEN 'STRONG UPTREND' "
+             "WHEN p < _ma20 AND _ma20 < _ma50 AND _ma50 < _ma200 THEN 'STRONG DOWNTREND' "
+             "WHEN p > _ma50 THEN 'MODERATE UPTREND' WHEN p < _ma50 THEN 'MODERATE DOWNTREND' ELSE 'SIDEWAYS' END")
+    signal = (f"CASE WHEN p > {upper} THEN 'ABOVE UPPER BAND' WHEN p < {lower} THEN 'BELOW LOWER BAND' "
+              "ELSE 'WITHIN BANDS' END")
+    return s.selectExpr(
         "company_key", "trade_date", "return_pct",
-        *[rnd(f"_ma{n}", 4).alias(f"ma_{n}") for n in (5, 20, 50, 200)],
-        rnd(upper, 4).alias("bb_upper"), rnd(lower, 4).alias("bb_lower"),
-        rnd(F.col("_vol") * math.sqrt(252), 4).alias("volatility_21"),
-        trend.alias("trend"), signal.alias("band_signal"),
+        *[f"{rnd_sql(f'_ma{n}', 4)} AS ma_{n}" for n in (5, 20, 50, 200)],
+        f"{rnd_sql(upper, 4)} AS bb_upper", f"{rnd_sql(lower, 4)} AS bb_lower",
+        f"{rnd_sql(f'_vol * {math.sqrt(252)!r}', 4)} AS volatility_21",
+        f"{trend} AS trend", f"{signal} AS band_signal",
     )
 
 
+def _momentum_sql(rows_back: int) -> str:
+    """Percent change of the price against the row ``rows_back`` earlier, rounded to 4 places."""
+    return rnd_sql(f"({ratio_sql('p', f'_back{rows_back}')} - 1) * 100", 4)
+
+
 def momentum_rsi(prices: DataFrame, companies: DataFrame) -> DataFrame:
-    """252-day range position, volume ratio, momentum and 14-day RSI per company and day."""
-    s = latest_prices(prices, companies).select("company_key", "trade_date", "volume", adjusted_price().alias("p"))
-    change = F.col("p") - F.lag("p").over(_series())
-    s = s.withColumns({
-        "high_252": F.max("p").over(_trailing(252)),
-        "low_252": F.min("p").over(_trailing(252)),
-        "_vol20": F.avg(dbl("volume")).over(_trailing(20)),
-        **{f"_back{n}": F.lag("p", n).over(_series()) for n in (21, 63, 252)},
-        "_gain": F.greatest(change, F.lit(0.0)),
-        "_loss": F.greatest(-change, F.lit(0.0)),
-    })
-    s = s.withColumns({"_avg_gain": F.avg("_gain").over(_trailing(14)), "_avg_loss": F.avg("_loss").over(_trailing(14))})
-    rsi = F.when((F.col("_avg_gain") != 0) & (F.col("_avg_loss") != 0),
-                 100 - 100 / (1 + F.col("_avg_gain") / F.col("_avg_loss")))
-    return s.select(
+    """252-day range position, volume ratio, momentum and 14-day RSI per company and day.
+
+    Gains and losses use 0 on the first day; RSI is NULL (NEUTRAL) when either
+    mean over 14 rows is 0.
+    """
+    change = f"(p - lag(p) OVER ({SERIES}))"
+    s = latest_prices(prices, companies).selectExpr(
+        "company_key", "trade_date", "volume", ADJUSTED_PRICE_SQL
+    ).selectExpr(
+        "*", f"max(p) {_trailing_sql(252)} AS high_252", f"min(p) {_trailing_sql(252)} AS low_252",
+        f"avg(CAST(volume AS DOUBLE)) {_trailing_sql(20)} AS _vol20",
+        *[f"lag(p, {n}) OVER ({SERIES}) AS _back{n}" for n in (21, 63, 252)],
+        f"greatest({change}, 0.0) AS _gain", f"greatest(-{change}, 0.0) AS _loss",
+    ).selectExpr(
+        "*", f"avg(_gain) {_trailing_sql(14)} AS _avg_gain", f"avg(_loss) {_trailing_sql(14)} AS _avg_loss",
+    ).selectExpr(
+        "*", "CASE WHEN _avg_gain <> 0 AND _avg_loss <> 0 "
+             "THEN 100 - try_divide(100, 1 + try_divide(_avg_gain, _avg_loss)) END AS _rsi")
+    return s.selectExpr(
         "company_key", "trade_date", "high_252", "low_252",
-        rnd(ratio(F.col("p") - F.col("low_252"), F.col("high_252") - F.col("low_252")), 4).alias("range_position"),
-        rnd(ratio(dbl("volume"), "_vol20"), 4).alias("volume_ratio"),
-        *[rnd((ratio("p", f"_back{n}") - 1) * 100, 4).alias(f"momentum_{n}") for n in (21, 63, 252)],
-        rnd(rsi, 2).alias("rsi_14"),
-        F.when(rsi > 70, "OVERBOUGHT").when(rsi < 30, "OVERSOLD").otherwise("NEUTRAL").alias("rsi_signal"),
+        f"{rnd_sql(ratio_sql('p - low_252', 'high_252 - low_252'), 4)} AS range_position",
+        f"{rnd_sql(ratio_sql('volume', '_vol20'), 4)} AS volume_ratio",
+        *[f"{_momentum_sql(n)} AS momentum_{n}" for n in (21, 63, 252)],
+        f"{rnd_sql('_rsi', 2)} AS rsi_14",
+        "CASE WHEN _rsi > 70 THEN 'OVERBOUGHT' WHEN _rsi < 30 THEN 'OVERSOLD' ELSE 'NEUTRAL' END AS rsi_signal",
     )
 
 

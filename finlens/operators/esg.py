@@ -8,10 +8,10 @@ holds one sector's companies for one year.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finlens.functions import band, dbl, nz, ratio, rnd
+from finlens.functions import nz, ratio, rnd, rnd_sql
 from finlens.operators.companies import company_versions, latest_per_key
 from finlens.operators.statements import income_base, with_sector
 
@@ -51,43 +51,42 @@ PILLAR_WEIGHTS = {"environmental_score": 0.40, "social_score": 0.30, "governance
 ESG_RATINGS = [(">=", 85, "AAA"), (">=", 70, "AA"), (">=", 55, "A"), (">=", 40, "BBB"), (">=", 25, "BB")]
 
 
-def _weighted_ranks(parts, window) -> Column:
-    total = F.lit(0.0)
+def _weighted_ranks_sql(parts, window: str) -> str:
+    terms = []
     for metric, weight, higher in parts:
-        pr = F.percent_rank().over(window.orderBy(F.col(metric).asc_nulls_first()))
-        total = total + (pr if higher else (1 - pr)) * weight
-    return total
+        pr = f"percent_rank() OVER ({window} ORDER BY {metric} ASC NULLS FIRST)"
+        terms.append(f"({pr}) * {weight}" if higher else f"(1 - {pr}) * {weight}")
+    return " + ".join(terms)
 
 
 def esg_scores(esg: DataFrame, income: DataFrame, companies: DataFrame) -> DataFrame:
     """E, S and G scores from sector-year percent ranks, a 40/30/30 composite, a rating and ranks.
 
     A NULL metric ranks lowest (best when lower is better); a NULL flag
-    leaves the governance score, and so the composite, NULL.
+    leaves the governance score, and so the composite, NULL. The ten
+    percent ranks share one (sector, year) partitioning; the projections
+    are SQL text, one call each.
     """
     e = esg_reports_by_company(esg, companies)
     intensity = esg_intensity(esg, income, companies).select("company_id", "report_year", "carbon_intensity")
     x = with_sector(e.join(intensity, ["company_id", "report_year"], "left"), companies)
-    x = x.select("company_id", "report_year", "gics_sector_code", "carbon_intensity",
-                 *[dbl(m).alias(m) for m, _, _ in ENVIRONMENTAL + SOCIAL + GOVERNANCE if m != "carbon_intensity"],
-                 *[F.col(f) for f, _ in GOVERNANCE_FLAGS])
-    sy = Window.partitionBy("gics_sector_code", "report_year")
-    flags = F.lit(0.0)
-    for flag, weight in GOVERNANCE_FLAGS:
-        flags = flags + F.col(flag).cast("double") * weight
-    scored = x.select(
+    metrics = [m for m, _, _ in ENVIRONMENTAL + SOCIAL + GOVERNANCE if m != "carbon_intensity"]
+    x = x.selectExpr("company_id", "report_year", "gics_sector_code", "carbon_intensity",
+                     *[f"CAST({m} AS DOUBLE) AS {m}" for m in metrics], *[f for f, _ in GOVERNANCE_FLAGS])
+    sy = "PARTITION BY gics_sector_code, report_year"
+    flags = " + ".join(f"CAST({flag} AS DOUBLE) * {weight}" for flag, weight in GOVERNANCE_FLAGS)
+    scored = x.selectExpr(
         "company_id", "report_year", "gics_sector_code",
-        rnd(_weighted_ranks(ENVIRONMENTAL, sy), 1).alias("environmental_score"),
-        rnd(_weighted_ranks(SOCIAL, sy), 1).alias("social_score"),
-        rnd(_weighted_ranks(GOVERNANCE, sy) + flags, 1).alias("governance_score"),
+        f"{rnd_sql(_weighted_ranks_sql(ENVIRONMENTAL, sy), 1)} AS environmental_score",
+        f"{rnd_sql(_weighted_ranks_sql(SOCIAL, sy), 1)} AS social_score",
+        f"{rnd_sql(_weighted_ranks_sql(GOVERNANCE, sy) + ' + ' + flags, 1)} AS governance_score",
     )
-    composite = sum((F.col(c) * w for c, w in PILLAR_WEIGHTS.items()), F.lit(0.0))
-    scored = scored.withColumn("_composite", composite)
-    return scored.select(
+    composite = " + ".join(f"{c} * {w}" for c, w in PILLAR_WEIGHTS.items())
+    rating = "CASE " + " ".join(f"WHEN _composite >= {limit} THEN '{label}'" for _, limit, label in ESG_RATINGS) \
+        + " ELSE 'B' END"
+    return scored.selectExpr("*", f"{composite} AS _composite").selectExpr(
         "company_id", "report_year", "gics_sector_code", "environmental_score", "social_score", "governance_score",
-        rnd("_composite", 1).alias("composite_score"),
-        band("_composite", ESG_RATINGS, "B").alias("esg_rating"),
-        F.rank().over(sy.orderBy(F.col("_composite").desc_nulls_last())).alias("sector_rank"),
-        F.rank().over(Window.partitionBy("report_year").orderBy(F.col("_composite").desc_nulls_last()))
-        .alias("overall_rank"),
+        f"{rnd_sql('_composite', 1)} AS composite_score", f"{rating} AS esg_rating",
+        f"rank() OVER ({sy} ORDER BY _composite DESC NULLS LAST) AS sector_rank",
+        "rank() OVER (PARTITION BY report_year ORDER BY _composite DESC NULLS LAST) AS overall_rank",
     )

@@ -567,7 +567,7 @@ def revenue_growth_index(income: DataFrame, companies: DataFrame, initial: float
                          max_years: int = 10) -> DataFrame:
     """Compound a stake by yearly revenue growth from the table's earliest year, stopping at a gap."""
     b = income_base(income, companies).select(*CY, "total_revenue")
-    # The table's earliest year: a one-row aggregate, broadcast to every company's rows.
+    # The table's earliest year: a one-row global aggregate, broadcast and attached to every row.
     first_year = F.broadcast(b.agg(F.min("fiscal_year").alias("_first_year")))
     w = _company_window()
     running = w.rowsBetween(Window.unboundedPreceding, 0)

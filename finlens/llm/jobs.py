@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlens.llm import bpe, token_files
+from finlens.llm.exact_dedup import exact_duplicates
+from finlens.llm.line_dedup import drop_repeated_lines
+from finlens.llm.mixing import count_words, cycled_weights, mix_sources
+from finlens.llm.vector_dedup import near_duplicate_vectors
 from finlens.session import run_folder
 
 
@@ -38,3 +42,25 @@ def token_file_export(spark: SparkSession, folder: str) -> DataFrame:
     target = run_folder(spark, "token-files")
     token_files.write(tokens, target)
     return token_files.read(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the copy of its text that stays: the one with the largest id."""
+    return exact_duplicates(table(spark, folder, "documents"), keep=F.max)
+
+
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that stand earlier in the corpus."""
+    return drop_repeated_lines(table(spark, folder, "documents")).select("doc_id", "lines", "lines_dropped", "text")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mixes all documents so that sources share the corpus size by weights 1, 2, 3 in turn."""
+    documents = table(spark, folder, "documents")
+    mixed = mix_sources(documents.select("doc_id", "source", count_words(F.col("text")).alias("size")), cycled_weights(documents))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "source")
+
+
+def vector_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Links all embeddings of equal label with a cosine of 0.93 or more and keeps one of each component."""
+    return near_duplicate_vectors(table(spark, folder, "embeddings"), 0.93)

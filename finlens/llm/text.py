@@ -48,6 +48,13 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, in
         first = end
 
 
+def portions(batches: Iterator[pa.RecordBatch], column: int, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that ``column`` holds about ``limit`` bytes in each."""
+    for batch in batches:
+        for first, end, _, _ in chunks(batch.column(column), limit):
+            yield batch.slice(first, end - first)
+
+
 def runs(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the maximal runs of true bytes, none reaching over a text's end."""
     if not len(mask):

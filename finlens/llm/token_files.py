@@ -38,6 +38,8 @@ MAX_CODE_BITS = 20
 CHECKPOINT_EVERY = 256
 # Size of a block's bits; a longer document has a block of its own.
 BLOCK_BYTES = 1 << 19
+# Ids encoded at once; working arrays take about 100 bytes for each.
+CHUNK_IDS = 1 << 20
 
 
 # --- encoding texts ---------------------------------------------------------
@@ -215,7 +217,7 @@ def as_planes(tokens: DataFrame) -> DataFrame:
     """Ids (below 2**24) as one column per byte, which storage compresses far better."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text.portions(batches, 1):
             data, offsets = text.buffers(batch.column(1))
             bytes_of = data.reshape(-1, 4)
             yield pa.RecordBatch.from_arrays([batch.column(0), *(binary_column(bytes_of[:, i], offsets[1:] // 4) for i in range(3))], names=["doc_id", *PLANES])
@@ -237,7 +239,7 @@ def count_ids(planes: DataFrame) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in text.portions(batches, 0):
             found = np.bincount(from_planes(batch.columns)[0], minlength=len(total))
             found[: len(total)] += total
             total = found
@@ -261,7 +263,7 @@ def write(tokens: DataFrame, folder: str) -> None:
         book = spark.sparkContext.broadcast((lengths, canonical_codes(lengths)))
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in text.portions(batches, 1, CHUNK_IDS):
                 ids, ends = from_planes(batch.columns[1:])
                 bits, byte_ends, offsets = pack(ids, ends, *book.value)
                 counts = np.diff(ends, prepend=0)

@@ -11,6 +11,7 @@ from finlens.llm import bpe, token_files
 from finlens.llm.exact_dedup import exact_duplicates
 from finlens.llm.line_dedup import drop_repeated_lines
 from finlens.llm.mixing import count_words, cycled_weights, mix_sources
+from finlens.llm.near_dedup import near_duplicates
 from finlens.llm.vector_dedup import near_duplicate_vectors
 from finlens.session import run_folder
 
@@ -64,3 +65,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def vector_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Links all embeddings of equal label with a cosine of 0.93 or more and keeps one of each component."""
     return near_duplicate_vectors(table(spark, folder, "embeddings"), 0.93)
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Links all documents that share 80% of their word pairs and keeps one of each component."""
+    return near_duplicates(table(spark, folder, "documents"), words=2, percent=80)

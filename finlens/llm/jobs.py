@@ -39,9 +39,8 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_export(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents' token ids to compressed files and reports what the files hold."""
-    tokens = token_files.tokenize(table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=2)
     target = run_folder(spark, "token-files")
-    token_files.write(tokens, target)
+    token_files.write(table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"), 2, target)
     return token_files.read(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

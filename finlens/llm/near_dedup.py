@@ -24,7 +24,7 @@ from finlens.llm.scratch import stored
 
 # Minwise hashes of a document. Trees branch on them; their low bytes are the sketch that nodes compare.
 HASHES = 128
-_MULTIPLIERS = np.random.default_rng(97).integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_MASKS, _MULTIPLIERS = np.random.default_rng(97).integers(0, 1 << 32, (2, HASHES), dtype=np.uint32) | np.array([[0], [1]], np.uint32)
 # One tree finds about 7 in 10 pairs of similarity 0.8, and more of closer ones.
 TREES = 10
 # Nodes of up to this many documents are compared exhaustively.
@@ -32,7 +32,7 @@ SMALL_NODE = 100
 # Members of a large node of alike documents that are compared with all its members.
 PIVOTS = 16
 # A sketch estimate differs from the similarity by 0.035 as a rule; pairs this far below the threshold are given up.
-MARGIN = 0.12
+MARGIN = 0.15
 # Pairs this far above it surely belong together, so a node needs to name only enough of them to connect its documents.
 SURE = 0.1
 
@@ -84,8 +84,8 @@ def describe(documents: DataFrame, words: int) -> DataFrame:
             if len(full):
                 begins = (ends - counts)[full]
                 short = (text.mix(sets) >> np.uint64(32)).astype(np.uint32)
-                for i, multiplier in enumerate(_MULTIPLIERS):
-                    minwise[full, i] = np.minimum.reduceat(short * multiplier, begins)
+                for i in range(HASHES):
+                    minwise[full, i] = np.minimum.reduceat((short ^ _MASKS[i]) * _MULTIPLIERS[i], begins)
                 for i in range(2):
                     sums[i, full] = np.add.reduceat(text.mix(sets + np.uint64(i << 50)), begins)
             yield pa.RecordBatch.from_arrays(

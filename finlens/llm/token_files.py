@@ -92,28 +92,30 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return spelled, starts[order], ends[order]
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Document ids, the token ids of their texts with ``end_id`` after each, and where each text's ids end."""
+    cache = _encoder(tokenizer_file)
+    for batch in batches:
+        for first, end, data, offsets in text.chunks(batch.column(1)):
+            spelled, starts, ends = words(data, offsets)
+            ids, counts = cache.lookup(spelled, starts, ends)
+            bounds = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, offsets[1:])]
+            yield batch.column(0).slice(first, end - first), np.insert(ids, bounds, np.uint32(end_id)), bounds + np.arange(1, end - first + 1)
+
+
 def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``ids`` (binary, unsigned 32-bit little-endian) of every text with ``end_id`` after it.
+    """``doc_id`` and ``ids`` (binary, unsigned 32-bit little-endian) of every text with ``end_id`` after it.
 
     ``tokenizer_file`` is a file of the tokenizers library for a vocabulary
-    that lower-cases and drops white space; texts are encoded word by word.
+    that lower-cases and drops white space; texts are encoded word by word. A
+    null or empty text has ``end_id`` alone.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _encoder(tokenizer_file)
-        for batch in batches:
-            for first, end, data, offsets in text.chunks(batch.column(1)):
-                low, starts, ends = words(data, offsets)
-                ids, counts = cache.lookup(low, starts, ends)
-                bounds = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, offsets)]
-                ids = np.insert(ids, bounds[1:], np.uint32(end_id))
-                bounds = bounds[1:] + np.arange(1, end - first + 1)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, end - first), pa.array(np.diff(bounds, prepend=0)), binary_column(ids, bounds)],
-                    names=["doc_id", "n_tokens", "ids"],
-                )
+        for doc_ids, ids, ends in _encoded(batches, tokenizer_file, end_id):
+            yield pa.RecordBatch.from_arrays([doc_ids, binary_column(ids, ends)], names=["doc_id", "ids"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
 
 
 # --- code book --------------------------------------------------------------
@@ -213,16 +215,15 @@ def unpack(bits: np.ndarray, checkpoints: np.ndarray, counts: np.ndarray, table:
 PLANES = ["low", "middle", "high"]
 
 
-def as_planes(tokens: DataFrame) -> DataFrame:
-    """Ids (below 2**24) as one column per byte, which storage compresses far better."""
+def tokenize_to_planes(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """As ``tokenize``, with ids (below 2**24) as one column per byte, which storage compresses far better."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text.portions(batches, 1):
-            data, offsets = text.buffers(batch.column(1))
-            bytes_of = data.reshape(-1, 4)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(binary_column(bytes_of[:, i], offsets[1:] // 4) for i in range(3))], names=["doc_id", *PLANES])
+        for doc_ids, ids, ends in _encoded(batches, tokenizer_file, end_id):
+            planes = ids.view(np.uint8).reshape(-1, 4)
+            yield pa.RecordBatch.from_arrays([doc_ids, *(binary_column(planes[:, i], ends) for i in range(3))], names=["doc_id", *PLANES])
 
-    return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, low binary, middle binary, high binary")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, low binary, middle binary, high binary")
 
 
 def from_planes(columns: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
@@ -252,11 +253,11 @@ def count_ids(planes: DataFrame) -> np.ndarray:
     return counts
 
 
-def write(tokens: DataFrame, folder: str) -> None:
-    """Writes ``tokenize``'s rows to a new ``folder`` in ascending ``doc_id`` order."""
-    spark = tokens.sparkSession
+def write(documents: DataFrame, tokenizer_file: str, end_id: int, folder: str) -> None:
+    """Writes the token ids of all texts, each with ``end_id`` after it, to a new ``folder`` in ascending ``doc_id`` order."""
+    spark = documents.sparkSession
     with scratch_folder(spark, "token-ids") as scratch:
-        as_planes(tokens).write.option("compression", "zstd").parquet(scratch)
+        tokenize_to_planes(documents, tokenizer_file, end_id).write.option("compression", "zstd").parquet(scratch)
         planes = spark.read.parquet(scratch)
         lengths = code_lengths(count_ids(planes))
         spark.createDataFrame([(bytearray(lengths.tobytes()),)], "lengths binary").coalesce(1).write.parquet(f"{folder}/codes")

@@ -17,7 +17,7 @@ class PieceCache:
     holds ``max_pieces``, so its memory stays bounded on any corpus.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], max_pieces: int = 600_000):
+    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], max_pieces: int = 800_000):
         self.encode = encode
         self.max_pieces = max_pieces
         self.clear()

@@ -20,11 +20,11 @@ from __future__ import annotations
 
 import functools
 import os
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,10 +36,11 @@ from finlens.llm.scratch import scratch_folder
 
 MAX_CODE_BITS = 20
 CHECKPOINT_EVERY = 256
-# Size of a block's bits; a longer document has a block of its own.
-BLOCK_BYTES = 1 << 19
-# Ids encoded at once; working arrays take about 100 bytes for each.
-CHUNK_IDS = 1 << 20
+# Below this, letters are composed already and lower-case one by one.
+LATIN_END = "\u0250"
+PIECES = regex.compile(r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# Ids in a block; a longer document has a block of its own. Working arrays take about 100 bytes for each id.
+BLOCK_IDS = 1 << 19
 
 
 # --- encoding texts ---------------------------------------------------------
@@ -60,13 +61,13 @@ def _encoder(tokenizer_file: str) -> PieceCache:
     model, letters = tokenizer.model, _byte_letters()
 
     def encode(words: list[bytes]) -> list[list[int]]:
-        """Words of lower-case letters go straight to the model, which is four times as fast; others take all steps."""
+        """Latin words without apostrophes are cut here and go straight to the model, several times as fast; others take all steps."""
         found: list[list[int] | None] = []
         rest = []
         for word in words:
             whole = word.decode("utf-8")
-            if whole.isalpha() and whole.islower() and whole == whole.lower() and unicodedata.is_normalized("NFC", whole):
-                found.append([token.id for token in model.tokenize(word.decode("latin-1").translate(letters))])
+            if max(whole) < LATIN_END and whole.isprintable() and "'" not in whole and "<|" not in whole:
+                found.append([token.id for piece in PIECES.findall(whole.lower()) for token in model.tokenize(piece.encode().decode("latin-1").translate(letters))])
             else:
                 found.append(None)
                 rest.append(whole)
@@ -167,28 +168,26 @@ def decode_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ids, lengths[ids].astype(np.int64)
 
 
-def pack(ids: np.ndarray, ends: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def pack(ids: np.ndarray, ends: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The documents' bits, each from a whole byte on.
 
-    ``ends`` counts ids. Returns the bytes, where each document's bytes end,
-    and each id's bit offset within its document.
+    ``ends`` counts ids. Returns the bytes and each id's bit offset.
     """
     sizes = lengths[ids].astype(np.int64)
     bits = np.concatenate([[0], np.cumsum(sizes)])
     counts = np.diff(ends, prepend=0)
     begins = bits[ends - counts]
     byte_ends = np.cumsum((bits[ends] - begins + 7) // 8)
-    offsets = bits[:-1] - np.repeat(begins, counts)
+    at = bits[:-1] + np.repeat(8 * np.concatenate([[0], byte_ends[:-1]]) - begins, counts)
     out = np.zeros(int(byte_ends[-1]) // 4 + 2 if len(ends) else 0, np.uint64)
     if len(ids):
-        at = offsets + np.repeat(8 * np.concatenate([[0], byte_ends[:-1]]), counts)
         word = at >> 5
         values = codes[ids].astype(np.uint64) << (64 - (at & 31) - sizes).astype(np.uint64)
         # Codes never overlap, so adding their halves up sets each bit once.
         heads = np.flatnonzero(np.diff(word, prepend=-1))
         out[word[heads]] += np.add.reduceat(values >> np.uint64(32), heads)
         out[word[heads] + 1] += np.add.reduceat(values & np.uint64(0xFFFFFFFF), heads)
-    return out.astype(">u4").view(np.uint8)[: byte_ends[-1] if len(ends) else 0], byte_ends, offsets
+    return out.astype(">u4").view(np.uint8)[: byte_ends[-1] if len(ends) else 0], at
 
 
 def unpack(bits: np.ndarray, checkpoints: np.ndarray, counts: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -264,34 +263,20 @@ def write(documents: DataFrame, tokenizer_file: str, end_id: int, folder: str) -
         book = spark.sparkContext.broadcast((lengths, canonical_codes(lengths)))
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text.portions(batches, 1, CHUNK_IDS):
-                ids, ends = from_planes(batch.columns[1:])
-                bits, byte_ends, offsets = pack(ids, ends, *book.value)
+            block = before = 0
+            for batch in text.portions(batches, 2, BLOCK_IDS):
+                ids, ends = from_planes(batch.columns[2:])
+                bits, offsets = pack(ids, ends, *book.value)
                 counts = np.diff(ends, prepend=0)
                 marked = (np.arange(len(ids)) - np.repeat(ends - counts, counts)) % CHECKPOINT_EVERY == 0
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(counts), binary_column(offsets[marked], np.cumsum(-(-counts // CHECKPOINT_EVERY))), binary_column(bits, byte_ends)],
-                    names=["doc_id", "n_tokens", "checkpoints", "bits"],
-                )
-
-        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = before = 0
-            for batch in batches:
-                part = batch.column(0)[0].as_py() if len(batch) else 0
-                for first, end, bits, ends in text.chunks(batch.column(4), BLOCK_BYTES):
-                    rows = batch.slice(first, end - first)
-                    counts = rows.column(2).to_numpy()
-                    marks, mark_ends = text.buffers(rows.column(3))
-                    marks = np.frombuffer(marks.tobytes(), np.int64) + np.repeat(8 * ends[:-1], np.diff(mark_ends) // 8)
-                    row = [part, block, before, rows.column(1).to_numpy(), counts, marks, bits.tobytes()]
-                    yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, BLOCK_COLUMNS.values(), strict=True)], names=list(BLOCK_COLUMNS))
-                    block += 1
-                    before += int(counts.sum())
-
-        coded = planes.mapInArrow(encode, "doc_id long, n_tokens long, checkpoints binary, bits binary")
-        ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-        ordered.select(F.spark_partition_id().alias("part"), "*").mapInArrow(
-            gather, "part int, block int, before long, doc_ids array<long>, doc_tokens array<long>, checkpoints array<long>, bits binary"
+                row = [batch.column(0)[0].as_py(), block, before, batch.column(1).to_numpy(), counts, offsets[marked], bits.tobytes()]
+                yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, BLOCK_COLUMNS.values(), strict=True)], names=list(BLOCK_COLUMNS))
+                block += 1
+                before += len(ids)
+
+        ordered = planes.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        ordered.select(F.spark_partition_id().alias("part"), "doc_id", *PLANES).mapInArrow(
+            encode, "part int, block int, before long, doc_ids array<long>, doc_tokens array<long>, checkpoints array<long>, bits binary"
         ).write.option("compression", "none").parquet(f"{folder}/blocks")
 
 

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from finlens.llm import bpe, token_files
 from finlens.llm.exact_dedup import exact_duplicates
+from finlens.llm.licenses import license_notices
 from finlens.llm.line_dedup import drop_repeated_lines
 from finlens.llm.mixing import count_words, cycled_weights, mix_sources
 from finlens.llm.near_dedup import near_duplicates
+from finlens.llm.quality import score_quality
+from finlens.llm.secret_scan import KINDS, find_secrets
 from finlens.llm.vector_dedup import near_duplicate_vectors
 from finlens.session import run_folder
 
@@ -69,3 +72,28 @@ def vector_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Links all documents that share 80% of their word pairs and keeps one of each component."""
     return near_duplicates(table(spark, folder, "documents"), words=2, percent=80)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels all documents with the licenses they name or quote."""
+    return license_notices(table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores the text quality of all documents and marks those to keep."""
+    return score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Finds secrets in all documents and gives their places."""
+    found = find_secrets(table(spark, folder, "documents"))
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def of(*kinds):
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    base = written(of(*KINDS))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), written("spans").alias("spans"))

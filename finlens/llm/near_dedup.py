@@ -33,8 +33,10 @@ SMALL_NODE = 100
 PIVOTS = 16
 # A sketch estimate differs from the similarity by 0.035 as a rule; pairs this far below the threshold are given up.
 MARGIN = 0.15
-# Pairs this far above it surely belong together, so a node needs to name only enough of them to connect its documents.
+# Of pairs this far above it, a node names only enough to connect its documents.
 SURE = 0.1
+# Less sure pairs that a node names for each document at first; those left out have their turn if they still matter.
+FIRST_PAIRS = 3
 
 
 # --- sets -------------------------------------------------------------------
@@ -85,7 +87,9 @@ def describe(documents: DataFrame, words: int) -> DataFrame:
                 begins = (ends - counts)[full]
                 short = (text.mix(sets) >> np.uint64(32)).astype(np.uint32)
                 for i in range(HASHES):
-                    minwise[full, i] = np.minimum.reduceat((short ^ _MASKS[i]) * _MULTIPLIERS[i], begins)
+                    permuted = (short ^ _MASKS[i]) * _MULTIPLIERS[i]
+                    permuted = (permuted ^ permuted >> np.uint32(16)) * _MULTIPLIERS[i]
+                    minwise[full, i] = np.minimum.reduceat(permuted, begins)
                 for i in range(2):
                     sums[i, full] = np.add.reduceat(text.mix(sets + np.uint64(i << 50)), begins)
             yield pa.RecordBatch.from_arrays(
@@ -153,7 +157,7 @@ def blocks(nodes: DataFrame) -> DataFrame:
 
 
 def _connecting(pairs: np.ndarray, estimates: np.ndarray, sure: float) -> list[int]:
-    """Which pairs to name: of sure ones enough to connect what they connect, of others all between different parts."""
+    """Which pairs to name at first: of sure ones enough to connect what they connect, of others each document's closest."""
     roots: dict[int, int] = {}
 
     def root(x: int) -> int:
@@ -162,45 +166,61 @@ def _connecting(pairs: np.ndarray, estimates: np.ndarray, sure: float) -> list[i
         return x
 
     order = np.argsort(-estimates, kind="stable")
-    named = []
+    named, count = [], dict.fromkeys(np.unique(pairs).tolist(), 0)
     for i, (a, b), estimate in zip(order.tolist(), pairs[order].tolist(), estimates[order].tolist(), strict=True):
-        a, b = root(a), root(b)
-        if a != b:
+        if estimate < sure and min(count[a], count[b]) >= FIRST_PAIRS:
+            continue
+        root_a, root_b = root(a), root(b)
+        if root_a != root_b:
             named.append(i)
             if estimate >= sure:
-                roots[b] = a
+                roots[root_b] = root_a
+            else:
+                count[a] += 1
+                count[b] += 1
     return named
 
 
 def compare_blocks(members: DataFrame, threshold: float) -> DataFrame:
-    """Compares the sketches of all documents of each block; gives ``a`` < ``b`` and ``estimate``."""
+    """Compares the sketches of all documents of each block; gives ``a`` < ``b`` and ``estimate``.
 
-    def compare(keys: np.ndarray, ids: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
-        pairs, estimates = [], []
+    ``members`` has ``block`` and the columns of ``sketches``. With a column
+    ``component`` it names every close pair of documents in different
+    components; without one, enough pairs to find most components.
+    """
+    again = "component" in members.columns
+
+    def compare(keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, parts: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
+        pairs, estimates = [np.zeros((0, 2), np.int64)], [np.zeros(0)]
         rows = np.arange(len(keys))
         for distance in range(1, len(keys)):
             rows = rows[: np.searchsorted(rows, len(keys) - distance)]
             rows = rows[keys[rows] == keys[rows + distance]]
             if not len(rows):
                 break
-            for part in np.array_split(rows, len(rows) // 8192 + 1):
-                alike = (sketches[part] == sketches[part + distance]).mean(axis=1)
+            # Sets of too different size cannot be similar.
+            left, right = sizes[rows], sizes[rows + distance]
+            fitting = rows[(np.minimum(left, right) >= threshold * np.maximum(left, right) - 1e-6) & (parts[rows] != parts[rows + distance])]
+            for some in np.array_split(fitting, len(fitting) // 8192 + 1):
+                alike = (sketches[some] == sketches[some + distance]).mean(axis=1)
                 alike = (alike * 256 - 1) / 255  # unrelated bytes agree once in 256
                 close = alike >= threshold - MARGIN
-                pairs.append(np.stack([part[close], part[close] + distance], axis=1))
+                pairs.append(np.stack([some[close], some[close] + distance], axis=1))
                 estimates.append(alike[close])
-        pairs, estimates = np.concatenate(pairs or [np.zeros((0, 2), np.int64)]), np.concatenate(estimates or [np.zeros(0)])
-        named = _connecting(pairs, estimates, threshold + SURE)
-        a, b = ids[pairs[named, 0]], ids[pairs[named, 1]]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(estimates[named])], names=["a", "b", "estimate"])
+        pairs, estimates = np.concatenate(pairs), np.concatenate(estimates)
+        if not again:
+            named = _connecting(pairs, estimates, threshold + SURE)
+            pairs, estimates = pairs[named], estimates[named]
+        a, b = ids[pairs[:, 0]], ids[pairs[:, 1]]
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(estimates)], names=["a", "b", "estimate"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             if not len(batch):
                 continue
-            data, _ = text.buffers(batch.column(2))
-            fresh = [batch.column(0).to_numpy(), batch.column(1).to_numpy(), data.reshape(len(batch), HASHES)]
+            data, _ = text.buffers(batch.column(4))
+            fresh = [*(batch.column(i).to_numpy() for i in range(4)), data.reshape(len(batch), HASHES)]
             held = fresh if held is None else [np.concatenate(both) for both in zip(held, fresh, strict=True)]
             # The last block may go on in the next batch.
             whole = int(np.searchsorted(held[0], held[0][-1]))
@@ -211,16 +231,19 @@ def compare_blocks(members: DataFrame, threshold: float) -> DataFrame:
             yield compare(*held)
 
     ordered = members.repartition("block").sortWithinPartitions("block")
-    return ordered.select("block", "doc_id", "sketch").mapInArrow(run, "a long, b long, estimate double")
+    return ordered.select("block", "doc_id", "n_shingles", "component" if again else F.col("doc_id").alias("component"), "sketch").mapInArrow(run, "a long, b long, estimate double")
 
 
 def sketches(described: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``sketch``: the low bytes of the minwise hashes."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, _ = text.buffers(batch.column(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), binary_column(data[::4], np.arange(1, len(batch) + 1) * HASHES)], names=["doc_id", "sketch"])
+            data, _ = text.buffers(batch.column(2))
+            low = binary_column(data[::4], np.arange(1, len(batch) + 1) * HASHES)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], low], names=["doc_id", "n_shingles", "sketch"])
 
-    return described.select("doc_id", "hashes").mapInArrow(run, "doc_id long, sketch binary")
+    return described.select("doc_id", "n_shingles", "hashes").mapInArrow(run, "doc_id long, n_shingles long, sketch binary")
 
 
 # --- confirmation -----------------------------------------------------------
@@ -243,6 +266,12 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "a_set", "b_set").mapInArrow(run, "a long, b long")
 
 
+def between_components(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose documents are not connected yet."""
+    sides = [components.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in")) for side in "ab"]
+    return pairs.join(sides[0], "a", "left").join(sides[1], "b", "left").filter(F.coalesce("a_in", "a") != F.coalesce("b_in", "b"))
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, trees: int = TREES) -> DataFrame:
     """Links documents whose shingle sets have ``percent`` of their union in common.
 
@@ -260,23 +289,22 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, tre
 
     sketched = sketches(single)
     threshold = percent / 100
-    found = [stored(compare_blocks(blocks(nodes).join(sketched, "doc_id"), threshold)) for nodes in tree_nodes(single.select("doc_id", "hashes"), trees)]
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    pairs = stored(pairs.groupBy("a", "b").agg(F.max("estimate").alias("estimate")))
+    levels = [stored(blocks(nodes)) for nodes in tree_nodes(single.select("doc_id", "hashes"), trees)]
+    members = levels[0]
+    for level in levels[1:]:
+        members = members.union(level)
+    pairs = stored(compare_blocks(members.join(sketched, "doc_id"), threshold).groupBy("a", "b").agg(F.max("estimate").alias("estimate")))
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(full_sets(documents.select("doc_id", "text").join(involved, "doc_id", "left_semi"), words).dropDuplicates(["doc_id"]))
-    # The closest pair of each document first; then only pairs that would join what is still apart.
+    # The closest pair of each document first, then the pairs between components, at last those that no node has named yet.
     closest = pairs.withColumn("place", F.row_number().over(Window.partitionBy("b").orderBy(F.desc("estimate"), "a"))).filter("place = 1")
     links = stored(confirm(closest, sets, percent))
+    links = stored(links.union(confirm(between_components(pairs, connected_components(links)), sets, percent)))
     components = stored(connected_components(links))
-    sides = [components.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in")) for side in "ab"]
-    apart = F.coalesce("a_in", "a") != F.coalesce("b_in", "b")
-    rest = pairs.join(closest.select("a", "b"), ["a", "b"], "left_anti").join(sides[0], "a", "left").join(sides[1], "b", "left").filter(apart)
-    links = stored(links.union(confirm(rest, sets, percent)))
-    components = connected_components(links)
+    labelled = sketched.join(involved, "doc_id", "left_semi").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    late = compare_blocks(members.join(labelled, "doc_id"), threshold).select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
+    components = connected_components(stored(links.union(confirm(late, sets, percent))))
 
     component_of = single.join(components, single["doc_id"] == components["node"], "left").select(*same, F.coalesce("component", "doc_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")

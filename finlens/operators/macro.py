@@ -19,7 +19,7 @@ def _regime(code, value):
                    F.when(value >= 3, "EXPANSION").when(value >= 0, "SLOW").otherwise("RECESSION"))
             .when(code == "CPI_INFLATION",
                   F.when(value <= 2.5, "STABLE").when(value <= 5, "ELEVATED").otherwise("HIGH INFLATION"))
-            .when(code == "FED_FUNDS_RATE",
+            .when(code.isin("FED_FUNDS_RATE", "POLICY_RATE"),
                   F.when(value <= 2, "ACCOMMODATIVE").when(value <= 4, "NEUTRAL").otherwise("RESTRICTIVE"))
             .otherwise("N/A"))
 
@@ -30,7 +30,7 @@ def economic_context(indicators: DataFrame) -> DataFrame:
     ``indicators`` has country_code, indicator_code, obs_date and
     indicator_value. Regimes: GDP_GROWTH (EXPANSION >= 3, SLOW >= 0, else
     RECESSION), CPI_INFLATION (STABLE <= 2.5, ELEVATED <= 5, else HIGH
-    INFLATION), FED_FUNDS_RATE (ACCOMMODATIVE <= 2, NEUTRAL <= 4, else
+    INFLATION), FED_FUNDS_RATE and POLICY_RATE (ACCOMMODATIVE <= 2, NEUTRAL <= 4, else
     RESTRICTIVE); other codes N/A.
     """
     w = Window.partitionBy("country_code", "indicator_code").orderBy("obs_date")

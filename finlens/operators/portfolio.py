@@ -118,7 +118,7 @@ def brinson_attribution(positions: DataFrame, benchmark: DataFrame, returns: Dat
     benchmark) on the day, sector returns value-weighted returns of that
     day. Allocation = (wp - wb) x rb, selection = wb x (rp - rb),
     interaction = (wp - wb) x (rp - rb), all in percent; a sector missing
-    on one side has weight 0 there. Only days on which the portfolio holds
+    on one side has weight 0 and the other side's return there, so it has no selection effect. Only days on which the portfolio holds
     positions are attributed.
     """
     links = positions.select("portfolio_id", "benchmark_id", "as_of_date").distinct()
@@ -132,7 +132,7 @@ def brinson_attribution(positions: DataFrame, benchmark: DataFrame, returns: Dat
          F.col("p.gics_sector_code").eqNullSafe(F.col("b.gics_sector_code"))], "full_outer")
     j = j.select(*[F.coalesce(F.col(f"p.{k}"), F.col(f"b.{k}")).alias(k) for k in keys],
                  F.coalesce("wp", F.lit(0.0)).alias("wp"), F.coalesce("wb", F.lit(0.0)).alias("wb"),
-                 F.coalesce("rp", F.lit(0.0)).alias("rp"), F.coalesce("rb", F.lit(0.0)).alias("rb"))
+                 F.coalesce("rp", "rb", F.lit(0.0)).alias("rp"), F.coalesce("rb", "rp", F.lit(0.0)).alias("rb"))
     active_w = F.col("wp") - F.col("wb")
     return j.select(
         *keys, rnd(100 * F.col("wp"), 4).alias("portfolio_weight_pct"),

@@ -83,7 +83,7 @@ def default_rules(as_of: str | dt.date = "2026-01-01") -> list[Rule]:
         Rule("BALANCE_EQUATION", "balance_sheets",
              "abs(total_assets - (total_liabilities + total_equity)) > 1"),
         Rule("NONPOSITIVE_PRICE", "stock_prices", "close_price <= 0"),
-        Rule("FUTURE_PRICE_DATE", "stock_prices", f"to_date(cast(date_key AS STRING), 'yyyyMMdd') > DATE'{as_of}'"),
+        Rule("FUTURE_PRICE_DATE", "stock_prices", f"date_key > {str(as_of).replace('-', '')}"),
         Rule("DUPLICATE_CURRENT_TICKER", "companies", "ticker_symbol", kind="duplicates", where="is_current"),
         Rule("FUTURE_ACTUALS_YEAR", "gl_actuals", f"fiscal_year > year(DATE'{as_of}')"),
         Rule("PD_RANGE", "loan_facilities", "pd_pct NOT BETWEEN 0 AND 100"),

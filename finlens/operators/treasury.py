@@ -62,7 +62,7 @@ def liquidity_dashboard(debt: DataFrame, balance: DataFrame, income: DataFrame,
 
 
 def cash_positions_usd(positions: DataFrame) -> DataFrame:
-    """Each account's daily closing balance in US dollars at the row's rate (1 when none is given)."""
+    """Each account's daily closing balance in US dollars at the row's rate; null for another currency without a rate."""
     return positions.withColumn(
         "closing_balance_usd",
-        (F.col("closing_balance") * F.coalesce(F.col("fx_rate_to_usd"), F.lit(1))).cast("decimal(30,4)"))
+        (F.col("closing_balance") * F.coalesce(F.col("fx_rate_to_usd"), F.when(F.upper(F.trim("currency")) == "USD", F.lit(1)))).cast("decimal(30,4)"))

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from finlens.session import output_root
 from finlens.streaming import ingest
 
 
+def _source_folder(spark: SparkSession, job: str, root: str) -> str:
+    """Progress and tables of one job for one source folder."""
+    return f"{output_root(spark)}/{job}/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+
+
 def streaming_price_ingest(spark: SparkSession, root: str, out: str | None = None,
                            files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the price feed as a stream; returns the latest price per company and day.
@@ -15,7 +22,7 @@ def streaming_price_ingest(spark: SparkSession, root: str, out: str | None = Non
     The table and checkpoint live under ``out``; running again continues
     from the checkpoint, so rows already ingested are not counted twice.
     """
-    out = out or f"{output_root(spark)}/streaming_price_ingest"
+    out = out or _source_folder(spark, "streaming_price_ingest", root)
     query = ingest.start_price_ingest(ingest.stream_feed(spark, root, "stock_prices", files_per_trigger),
                                       f"{out}/latest_prices", f"{out}/_checkpoint")
     query.awaitTermination()
@@ -25,7 +32,7 @@ def streaming_price_ingest(spark: SparkSession, root: str, out: str | None = Non
 def streaming_journal_ingest(spark: SparkSession, root: str, out: str | None = None,
                              files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the journal as a stream: deduplicated rows, then per-payee daily payment totals."""
-    out = out or f"{output_root(spark)}/streaming_journal_ingest"
+    out = out or _source_folder(spark, "streaming_journal_ingest", root)
     ingest.use_rocksdb_state(spark)
     dedup = ingest.start_journal_dedup(ingest.stream_feed(spark, root, "journal_entries", files_per_trigger),
                                        f"{out}/journal_clean", f"{out}/_checkpoint_dedup")

@@ -56,6 +56,14 @@ FEED_DDL: dict[str, str] = {
         "DECIMAL(20,4), cash_ending DECIMAL(20,4), data_source STRING, filing_date DATE, created_at "
         "TIMESTAMP_NTZ "
     ),
+    "fx_rates": (
+        "fx_rate_key BIGINT, base_currency STRING, quote_currency STRING, date_key INT, spot_rate DECIMAL(18,8), "
+        "bid_rate DECIMAL(18,8), ask_rate DECIMAL(18,8), source STRING, created_at TIMESTAMP_NTZ"
+    ),
+    "economic_indicators": (
+        "econ_key BIGINT, country_code STRING, indicator_code STRING, indicator_name STRING, date_key INT, "
+        "indicator_value DECIMAL(20,6), unit STRING, frequency STRING, source STRING, created_at TIMESTAMP_NTZ"
+    ),
     "stock_prices": (
         "stock_price_key BIGINT, company_key BIGINT, date_key INT, open_price DECIMAL(14,4), high_price "
         "DECIMAL(14,4), low_price DECIMAL(14,4), close_price DECIMAL(14,4), adj_close_price DECIMAL(14,4), "

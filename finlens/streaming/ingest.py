@@ -60,14 +60,18 @@ def write_partials(table: str, partial):
 
 
 def read_log(spark: SparkSession, table: str) -> DataFrame:
-    """The update log of ``table`` with one attempt per batch (attempts of a batch hold the same rows)."""
+    """The update log of ``table`` with one complete attempt per batch (attempts of a batch hold the same rows).
+
+    Spark marks an attempt with ``_SUCCESS`` once all its files are committed;
+    one that was stopped before has no mark and is ignored.
+    """
     base = f"{table}/updates"
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/batch_id=*/attempt=*/_SUCCESS")
+    marks = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
     chosen: dict[str, str] = {}
-    for f in spark.read.parquet(base).inputFiles():
-        parts = f.split("/")
-        batch = next(p for p in parts if p.startswith("batch_id="))
-        attempt = next(p for p in parts if p.startswith("attempt="))
-        chosen[batch] = max(chosen.get(batch, attempt), attempt)
+    for mark in marks:
+        attempt = mark.getPath().getParent()
+        chosen[attempt.getParent().getName()] = attempt.getName()
     paths = [f"{base}/{b}/{a}" for b, a in sorted(chosen.items())]
     return spark.read.option("basePath", base).parquet(*paths).drop("attempt")
 

@@ -328,3 +328,21 @@ def test_esg_scores_for_lone_companies_and_missing_flags(spark):
     assert (lone.environmental_score, lone.social_score, lone.governance_score) == (40.0, 30.0, 35.0)
     assert lone.composite_score == 35.5 and lone.esg_rating == "BB"
     assert got["C2"].governance_score is None and got["C2"].esg_rating == "B"
+
+
+def test_sequence_numbers_lose_no_row_over_many_partitions(spark):
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        rows = spark.range(0, 100_000, numPartitions=40).select(F.md5(F.col("id").cast("string")).alias("k"), F.repeat(F.lit("x"), 50).alias("wide"))
+        found = warehouse.sequence_numbers(rows, "k").agg(F.count("*"), F.countDistinct("k"), F.countDistinct("_n"), F.max("_n")).first()
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert list(found) == [100_000] * 4
+
+
+def test_fact_rows_keep_their_measures(spark):
+    companies = spark.createDataFrame([(1, "C1", False), (2, "C1", True)], "company_key long, company_id string, is_current boolean")
+    facts = spark.createDataFrame([(10, 1, D("5")), (11, 9, D("7"))], "income_stmt_key long, company_key long, total_revenue decimal(20,4)")
+    found = {r.income_stmt_key: (r.current_company_key, r.total_revenue, r.status) for r in warehouse.fact_key_lookup(facts, companies).collect()}
+    assert found == {10: (2, D("5"), "LOADED"), 11: (None, D("7"), "REJECTED")}

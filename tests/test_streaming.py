@@ -8,7 +8,7 @@ from oracle import duck_result, mismatches
 from pyspark.sql import functions as F
 
 from finlens.plans import streaming
-from finlens.streaming import ingest_sql
+from finlens.streaming import ingest, ingest_sql
 
 
 def _split_feed(spark, data_root, name, folder, parts):
@@ -37,3 +37,11 @@ def test_journal_ingest_survives_restart_without_double_counting(spark, data_roo
     assert mismatches(again, expected, key=["vendor_id", "transaction_date"]) == []
     clean = spark.read.parquet(os.path.join(out, "journal_clean"))
     assert clean.count() == clean.select("transaction_key").distinct().count()
+
+
+def test_unfinished_attempt_is_ignored(spark, tmp_path):
+    table = str(tmp_path / "prices")
+    whole = spark.range(10).selectExpr("id AS company_key", "1 AS date_key")
+    whole.write.parquet(f"{table}/updates/batch_id=0/attempt=a")
+    whole.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/updates/batch_id=0/attempt=z")
+    assert ingest.read_log(spark, table).count() == 10

@@ -22,16 +22,19 @@ from finlens.llm.bpe import binary_column
 from finlens.llm.components import connected_components
 from finlens.llm.scratch import stored
 
-# Minwise hashes of a document. Trees branch on them; their low bytes are the sketch that nodes compare.
-HASHES = 128
+# Minwise hashes of a document. The low four bits of each make up the sketch that nodes compare ...
+HASHES = 256
+# ... and trees branch on the first ones, kept whole.
+BRANCHING = 128
 _MASKS, _MULTIPLIERS = np.random.default_rng(97).integers(0, 1 << 32, (2, HASHES), dtype=np.uint32) | np.array([[0], [1]], np.uint32)
+_LOWEST_OF_FOUR = np.uint64(0x1111111111111111)
 # One tree finds about 7 in 10 pairs of similarity 0.8, and more of closer ones.
 TREES = 10
 # Nodes of up to this many documents are compared exhaustively.
 SMALL_NODE = 100
 # Members of a large node of alike documents that are compared with all its members.
 PIVOTS = 16
-# A sketch estimate differs from the similarity by 0.035 as a rule; pairs this far below the threshold are given up.
+# A sketch estimate differs from the similarity by 0.026 as a rule; pairs this far below the threshold are given up.
 MARGIN = 0.15
 # Of pairs this far above it, a node names only enough to connect its documents.
 SURE = 0.1
@@ -74,7 +77,7 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
 
 
 def describe(documents: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``same_a`` and ``same_b`` (equal for equal sets) and ``hashes`` (128 minwise hashes, 32 bits each)."""
+    """``doc_id``, ``n_shingles``, ``same_a`` and ``same_b`` (equal for equal sets), ``hashes`` (minwise hashes, 32 bits each) and ``sketch``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in _portions(batches):
@@ -92,12 +95,16 @@ def describe(documents: DataFrame, words: int) -> DataFrame:
                     minwise[full, i] = np.minimum.reduceat(permuted, begins)
                 for i in range(2):
                     sums[i, full] = np.add.reduceat(text.mix(sets + np.uint64(i << 50)), begins)
+            low = (minwise & np.uint32(15)).astype(np.uint8)
+            sketch = low[:, ::2] | low[:, 1::2] << 4
+            row_ends = np.arange(1, len(counts) + 1)
+            binaries = [binary_column(part.ravel(), row_ends * part.shape[1]) for part in (minwise[:, :BRANCHING], sketch)]
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(counts), *(pa.array(s.view(np.int64)) for s in sums), binary_column(minwise.ravel(), np.arange(1, len(counts) + 1) * HASHES)],
-                names=["doc_id", "n_shingles", "same_a", "same_b", "hashes"],
+                [rows.column(0), pa.array(counts), *(pa.array(s.view(np.int64)) for s in sums), *binaries],
+                names=["doc_id", "n_shingles", "same_a", "same_b", "hashes", "sketch"],
             )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, same_a long, same_b long, hashes binary")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, same_a long, same_b long, hashes binary, sketch binary")
 
 
 def full_sets(documents: DataFrame, words: int) -> DataFrame:
@@ -121,7 +128,7 @@ def _branches(node: Column) -> Column:
     """
 
     def child(number: int) -> Column:
-        place = F.pmod(F.xxhash64(node, F.lit(number)), F.lit(HASHES)).cast("int")
+        place = F.pmod(F.xxhash64(node, F.lit(number)), F.lit(BRANCHING)).cast("int")
         return F.xxhash64(node, place, F.substring("hashes", place * 4 + 1, F.lit(4)))
 
     second = F.when(F.pmod(F.xxhash64(node, F.lit(-1)), F.lit(4)) == 0, child(1))
@@ -184,7 +191,7 @@ def _connecting(pairs: np.ndarray, estimates: np.ndarray, sure: float) -> list[i
 def compare_blocks(members: DataFrame, threshold: float) -> DataFrame:
     """Compares the sketches of all documents of each block; gives ``a`` < ``b`` and ``estimate``.
 
-    ``members`` has ``block`` and the columns of ``sketches``. With a column
+    ``members`` has ``block``, ``doc_id``, ``n_shingles`` and ``sketch``. With a column
     ``component`` it names every close pair of documents in different
     components; without one, enough pairs to find most components.
     """
@@ -202,8 +209,11 @@ def compare_blocks(members: DataFrame, threshold: float) -> DataFrame:
             left, right = sizes[rows], sizes[rows + distance]
             fitting = rows[(np.minimum(left, right) >= threshold * np.maximum(left, right) - 1e-6) & (parts[rows] != parts[rows + distance])]
             for some in np.array_split(fitting, len(fitting) // 8192 + 1):
-                alike = (sketches[some] == sketches[some + distance]).mean(axis=1)
-                alike = (alike * 256 - 1) / 255  # unrelated bytes agree once in 256
+                unlike = sketches[some] ^ sketches[some + distance]
+                unlike |= unlike >> np.uint64(2)
+                unlike |= unlike >> np.uint64(1)
+                alike = 1 - np.bitwise_count(unlike & _LOWEST_OF_FOUR).sum(axis=1) / HASHES
+                alike = (alike * 16 - 1) / 15  # unrelated hashes agree in four bits once in 16
                 close = alike >= threshold - MARGIN
                 pairs.append(np.stack([some[close], some[close] + distance], axis=1))
                 estimates.append(alike[close])
@@ -220,7 +230,7 @@ def compare_blocks(members: DataFrame, threshold: float) -> DataFrame:
             if not len(batch):
                 continue
             data, _ = text.buffers(batch.column(4))
-            fresh = [*(batch.column(i).to_numpy() for i in range(4)), data.reshape(len(batch), HASHES)]
+            fresh = [*(batch.column(i).to_numpy() for i in range(4)), data.reshape(len(batch), HASHES // 2).view(np.uint64)]
             held = fresh if held is None else [np.concatenate(both) for both in zip(held, fresh, strict=True)]
             # The last block may go on in the next batch.
             whole = int(np.searchsorted(held[0], held[0][-1]))
@@ -234,18 +244,6 @@ def compare_blocks(members: DataFrame, threshold: float) -> DataFrame:
     return ordered.select("block", "doc_id", "n_shingles", "component" if again else F.col("doc_id").alias("component"), "sketch").mapInArrow(run, "a long, b long, estimate double")
 
 
-def sketches(described: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``sketch``: the low bytes of the minwise hashes."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, _ = text.buffers(batch.column(2))
-            low = binary_column(data[::4], np.arange(1, len(batch) + 1) * HASHES)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], low], names=["doc_id", "n_shingles", "sketch"])
-
-    return described.select("doc_id", "n_shingles", "hashes").mapInArrow(run, "doc_id long, n_shingles long, sketch binary")
-
-
 # --- confirmation -----------------------------------------------------------
 
 
@@ -285,9 +283,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, tre
     described = stored(describe(documents, words))
     same = ["same_a", "same_b", "n_shingles"]
     groups = described.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    single = stored(groups.join(described.select("doc_id", "hashes").dropDuplicates(["doc_id"]), groups["first_id"] == described["doc_id"]).drop("first_id"))
+    single = stored(groups.join(described.select("doc_id", "hashes", "sketch").dropDuplicates(["doc_id"]), groups["first_id"] == described["doc_id"]).drop("first_id"))
 
-    sketched = sketches(single)
+    sketched = single.select("doc_id", "n_shingles", "sketch")
     threshold = percent / 100
     levels = [stored(blocks(nodes)) for nodes in tree_nodes(single.select("doc_id", "hashes"), trees)]
     members = levels[0]

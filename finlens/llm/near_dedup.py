@@ -188,60 +188,83 @@ def _connecting(pairs: np.ndarray, estimates: np.ndarray, sure: float) -> list[i
     return named
 
 
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows sorted by ``block``, their first column, in portions that cut no block, and the blocks."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch.column(0).to_numpy()
+        # The last block may go on in the next batch.
+        last = int(np.searchsorted(keys, keys[-1]))
+        if held and (last or held[0].column(0)[0].as_py() != keys[0]):
+            rows = pa.concat_batches([*held, batch.slice(0, last)])
+            yield rows, rows.column(0).to_numpy()
+            held = []
+        elif last:
+            yield batch.slice(0, last), keys[:last]
+        held.append(batch.slice(last))
+    if held:
+        rows = pa.concat_batches(held)
+        yield rows, rows.column(0).to_numpy()
+
+
+def _close_pairs(rows: pa.RecordBatch, keys: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the pairs within blocks whose sketches are close, and their estimates."""
+    sizes, parts = rows.column(2).to_numpy(), rows.column(3).to_numpy()
+    data, _ = text.buffers(rows.column(4))
+    sketches = data.reshape(len(rows), HASHES // 2).view(np.uint64)
+    pairs, estimates = [np.zeros((0, 2), np.int64)], [np.zeros(0)]
+    at = np.arange(len(keys))
+    for distance in range(1, len(keys)):
+        at = at[: np.searchsorted(at, len(keys) - distance)]
+        at = at[keys[at] == keys[at + distance]]
+        if not len(at):
+            break
+        # Sets of too different size cannot be similar.
+        left, right = sizes[at], sizes[at + distance]
+        fitting = at[(np.minimum(left, right) >= threshold * np.maximum(left, right) - 1e-6) & (parts[at] != parts[at + distance])]
+        for some in np.array_split(fitting, len(fitting) // 8192 + 1):
+            unlike = sketches[some] ^ sketches[some + distance]
+            unlike |= unlike >> np.uint64(2)
+            unlike |= unlike >> np.uint64(1)
+            alike = 1 - np.bitwise_count(unlike & _LOWEST_OF_FOUR).sum(axis=1) / HASHES
+            alike = (alike * 16 - 1) / 15  # unrelated hashes agree in four bits once in 16
+            close = alike >= threshold - MARGIN
+            pairs.append(np.stack([some[close], some[close] + distance], axis=1))
+            estimates.append(alike[close])
+    return np.concatenate(pairs), np.concatenate(estimates)
+
+
+def _by_block(members: DataFrame, *columns: str) -> DataFrame:
+    return members.select("block", "doc_id", *columns).repartition("block").sortWithinPartitions("block")
+
+
 def compare_blocks(members: DataFrame, threshold: float) -> DataFrame:
-    """Compares the sketches of all documents of each block; gives ``a`` < ``b`` and ``estimate``.
+    """Compares the sketches of all documents of each block; names enough close pairs to find most components.
 
-    ``members`` has ``block``, ``doc_id``, ``n_shingles`` and ``sketch``. With a column
-    ``component`` it names every close pair of documents in different
-    components; without one, enough pairs to find most components.
+    ``members`` has ``block``, ``doc_id``, ``n_shingles`` and ``sketch``. Returns ``a`` < ``b`` and ``estimate``.
     """
-    again = "component" in members.columns
-
-    def compare(keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, parts: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
-        pairs, estimates = [np.zeros((0, 2), np.int64)], [np.zeros(0)]
-        rows = np.arange(len(keys))
-        for distance in range(1, len(keys)):
-            rows = rows[: np.searchsorted(rows, len(keys) - distance)]
-            rows = rows[keys[rows] == keys[rows + distance]]
-            if not len(rows):
-                break
-            # Sets of too different size cannot be similar.
-            left, right = sizes[rows], sizes[rows + distance]
-            fitting = rows[(np.minimum(left, right) >= threshold * np.maximum(left, right) - 1e-6) & (parts[rows] != parts[rows + distance])]
-            for some in np.array_split(fitting, len(fitting) // 8192 + 1):
-                unlike = sketches[some] ^ sketches[some + distance]
-                unlike |= unlike >> np.uint64(2)
-                unlike |= unlike >> np.uint64(1)
-                alike = 1 - np.bitwise_count(unlike & _LOWEST_OF_FOUR).sum(axis=1) / HASHES
-                alike = (alike * 16 - 1) / 15  # unrelated hashes agree in four bits once in 16
-                close = alike >= threshold - MARGIN
-                pairs.append(np.stack([some[close], some[close] + distance], axis=1))
-                estimates.append(alike[close])
-        pairs, estimates = np.concatenate(pairs), np.concatenate(estimates)
-        if not again:
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, keys in _whole_blocks(batches):
+            pairs, estimates = _close_pairs(rows, keys, threshold)
             named = _connecting(pairs, estimates, threshold + SURE)
-            pairs, estimates = pairs[named], estimates[named]
-        a, b = ids[pairs[:, 0]], ids[pairs[:, 1]]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(estimates)], names=["a", "b", "estimate"])
+            ids = np.sort(rows.column(1).to_numpy()[pairs[named]], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[:, 0]), pa.array(ids[:, 1]), pa.array(estimates[named])], names=["a", "b", "estimate"])
+
+    ordered = _by_block(members.withColumn("own", F.col("doc_id")), "n_shingles", "own", "sketch")
+    return ordered.mapInArrow(run, "a long, b long, estimate double")
+
+
+def open_members(members: DataFrame, threshold: float) -> DataFrame:
+    """``block`` and ``doc_id`` of the documents that are close to one of another ``component`` in their block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            if not len(batch):
-                continue
-            data, _ = text.buffers(batch.column(4))
-            fresh = [*(batch.column(i).to_numpy() for i in range(4)), data.reshape(len(batch), HASHES // 2).view(np.uint64)]
-            held = fresh if held is None else [np.concatenate(both) for both in zip(held, fresh, strict=True)]
-            # The last block may go on in the next batch.
-            whole = int(np.searchsorted(held[0], held[0][-1]))
-            if whole:
-                yield compare(*(column[:whole] for column in held))
-                held = [column[whole:] for column in held]
-        if held is not None:
-            yield compare(*held)
-
-    ordered = members.repartition("block").sortWithinPartitions("block")
-    return ordered.select("block", "doc_id", "n_shingles", "component" if again else F.col("doc_id").alias("component"), "sketch").mapInArrow(run, "a long, b long, estimate double")
+        for rows, keys in _whole_blocks(batches):
+            yield rows.select(["block", "doc_id"]).take(pa.array(np.unique(_close_pairs(rows, keys, threshold)[0])))
+
+    return _by_block(members, "n_shingles", "component", "sketch").mapInArrow(run, "block long, doc_id long")
 
 
 # --- confirmation -----------------------------------------------------------
@@ -264,6 +287,44 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "a_set", "b_set").mapInArrow(run, "a long, b long")
 
 
+def _shared(sets: list[np.ndarray], width: int = 1 << 16) -> np.ndarray:
+    """How many shingles each two of the sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    distinct, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(shingle, kind="stable")
+    owner, shingle = owner[order], shingle[order]
+    shared = np.zeros((len(sets), len(sets)), np.int64)
+    for start in range(0, len(distinct), width):
+        first, end = np.searchsorted(shingle, [start, start + width])
+        has = np.zeros((len(sets), min(width, len(distinct) - start)), np.float32)
+        has[owner[first:end], shingle[first:end] - start] = 1
+        shared += (has @ has.T).astype(np.int64)
+    return shared
+
+
+def confirm_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Compares the full sets of all documents of each block; gives one link (``a``, ``b``) for each two components linked.
+
+    ``members`` has ``block``, ``doc_id``, ``component`` and ``shingles``. A task holds the sets of one block at a time.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, keys in _whole_blocks(batches):
+            ids, components = rows.column(1).to_numpy(), rows.column(2).to_numpy()
+            cuts = np.flatnonzero(np.diff(keys)) + 1
+            for first, end in zip([0, *cuts], [*cuts, len(keys)], strict=True):
+                sets = [np.frombuffer(s.as_buffer(), np.int64) for s in rows.column(3)[first:end]]
+                sizes, parts, shared = np.array([len(s) for s in sets]), components[first:end], _shared(sets)
+                linked = (100 * shared >= percent * (sizes[:, None] + sizes - shared)) & (parts[:, None] < parts)
+                pairs = np.argwhere(linked)
+                if len(pairs):
+                    _, one = np.unique(parts[pairs], axis=0, return_index=True)
+                    found = ids[first:end][pairs[one]]
+                    yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+
+    return _by_block(members, "component", "shingles").mapInArrow(run, "a long, b long")
+
+
 def between_components(pairs: DataFrame, components: DataFrame) -> DataFrame:
     """The pairs whose documents are not connected yet."""
     sides = [components.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in")) for side in "ab"]
@@ -295,14 +356,15 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, tre
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(full_sets(documents.select("doc_id", "text").join(involved, "doc_id", "left_semi"), words).dropDuplicates(["doc_id"]))
-    # The closest pair of each document first, then the pairs between components, at last those that no node has named yet.
+    # The closest pair of each document first, then the pairs between components, at last all close documents of a block that are still apart.
     closest = pairs.withColumn("place", F.row_number().over(Window.partitionBy("b").orderBy(F.desc("estimate"), "a"))).filter("place = 1")
     links = stored(confirm(closest, sets, percent))
     links = stored(links.union(confirm(between_components(pairs, connected_components(links)), sets, percent)))
     components = stored(connected_components(links))
     labelled = sketched.join(involved, "doc_id", "left_semi").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    late = compare_blocks(members.join(labelled, "doc_id"), threshold).select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
-    components = connected_components(stored(links.union(confirm(late, sets, percent))))
+    unsettled = stored(open_members(members.join(labelled, "doc_id"), threshold))
+    late = confirm_blocks(unsettled.join(labelled.select("doc_id", "component"), "doc_id").join(sets, "doc_id"), percent)
+    components = connected_components(stored(links.union(late)))
 
     component_of = single.join(components, single["doc_id"] == components["node"], "left").select(*same, F.coalesce("component", "doc_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")

@@ -340,6 +340,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, tre
     itself included) and ``kept`` (``doc_id`` is ``component_id``). Documents
     without words link with nothing. Documents of equal sets are compared as
     one. Other columns are ignored; rows without a ``doc_id`` stay alone.
+
+    The search is randomised: among thousands of documents that are nearly
+    similar to each other, a single link close to the threshold can be missed.
     """
     described = stored(describe(documents, words))
     same = ["same_a", "same_b", "n_shingles"]

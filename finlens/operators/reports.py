@@ -7,7 +7,8 @@ raw rows (prices, ledger, loans) are multiplied by the scorecard's years.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -159,51 +160,30 @@ def monthly_close_pack(actuals: DataFrame, budgets: DataFrame, income: DataFrame
 # --------------------------------------------------------------------------
 # Role-based extracts
 
-# Columns tagged as personal data.
-PII_COLUMNS = ["vendor_name", "borrower_name", "contact_email", "manager_name", "created_by", "approved_by",
-               "changed_by"]
-
-# Role flags: (can_view_pii, can_view_credit, can_view_trading, can_view_esg, can_modify_data, is_admin).
-ROLES: dict[str, tuple[bool, bool, bool, bool, bool, bool]] = {
-    "DATA_VIEWER": (False, False, False, True, False, False),
-    "ANALYST": (False, True, True, True, False, False),
-    "CREDIT_OFFICER": (False, True, False, True, False, False),
-    "TREASURY_ANALYST": (False, False, True, True, False, False),
-    "COMPLIANCE": (True, True, True, True, False, False),
-    "DATA_ENGINEER": (False, False, False, True, True, False),
-    "FPA_ANALYST": (False, False, False, True, True, False),
-    "ESG_ANALYST": (False, False, False, True, False, False),
-    "PORTFOLIO_MANAGER": (False, False, True, True, False, False),
-    "ADMIN": (True, True, True, True, True, True),
-}
-
-
-def access_level(subject: str, role: str, roles: Mapping[str, tuple] = ROLES) -> str:
-    """READ, READ/WRITE or DENIED for a role on a subject area."""
-    pii, credit, trading, esg, modify, admin = roles[role]
-    rules = {
-        "credit": "READ" if credit else "DENIED",
-        "treasury": "READ" if trading else "DENIED",
-        "forensic": "READ" if pii else "DENIED",
-        "fpa": "READ/WRITE" if modify else "READ",
-        "esg": "READ" if esg else "DENIED",
-        "governance": "READ/WRITE" if admin else "READ",
-        "etl": "READ/WRITE" if modify else "DENIED",
-        "audit": "READ" if pii else "DENIED",
-    }
-    return rules.get(subject, "READ")
-
-
-def role_masked_table(df: DataFrame, subject: str, role: str, roles: Mapping[str, tuple] = ROLES) -> DataFrame:
-    """Rows of ``df`` as ``role`` may see them: none when DENIED, personal data nulled without PII rights.
+# Columns of the feeds that name a person or a business partner.
+PERSONAL_COLUMNS = frozenset({"borrower_name", "vendor_name", "created_by", "approved_by"})
+
+
+@dataclass(frozen=True)
+class Role:
+    """The subject areas a role may read, and whether it sees who is behind the rows."""
+
+    subjects: frozenset[str]
+    sees_names: bool = False
+
+
+CREDIT_OFFICER = Role(frozenset({"credit"}))
+
+
+def role_masked_table(df: DataFrame, subject: str, role: Role,
+                      personal_columns: Collection[str] = PERSONAL_COLUMNS) -> DataFrame:
+    """Rows of ``df`` as ``role`` may see them: none outside its subjects, personal columns null unless it sees names.
 
     A way to produce extracts for a role, not a security boundary.
     """
-    level = access_level(subject, role, roles)
-    can_see_pii = roles[role][0]
-    masked = [
-        (F.lit(None).cast(df.schema[c].dataType).alias(c) if c in PII_COLUMNS and not can_see_pii else F.col(c))
-        for c in df.columns
-    ]
-    out = df.select(*masked, F.lit(level).alias("access_level"))
-    return out.filter(F.lit(level != "DENIED"))
+    if subject not in role.subjects:
+        return df.limit(0)
+    if role.sees_names:
+        return df
+    hidden = {f.name: F.lit(None).cast(f.dataType) for f in df.schema if f.name in personal_columns}
+    return df.withColumns(hidden) if hidden else df

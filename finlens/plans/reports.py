@@ -25,6 +25,6 @@ def monthly_close_pack(spark: SparkSession, root: str, year: int = 2025, month:
                                  f.borrowers, year, month)
 
 
-def role_masked_table(spark: SparkSession, root: str, role: str = "CREDIT_OFFICER") -> DataFrame:
+def role_masked_table(spark: SparkSession, root: str, role: rp.Role = rp.CREDIT_OFFICER) -> DataFrame:
     """The borrower table as a credit officer may see it (names masked)."""
     return rp.role_masked_table(Feeds(spark, root).borrowers, "credit", role)

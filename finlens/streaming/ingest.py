@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from finlens.sources.schemas import feed_schema
+from finlens.sources.versions import finished_folders
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -66,12 +67,10 @@ def read_log(spark: SparkSession, table: str) -> DataFrame:
     one that was stopped before has no mark and is ignored.
     """
     base = f"{table}/updates"
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/batch_id=*/attempt=*/_SUCCESS")
-    marks = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
     chosen: dict[str, str] = {}
-    for mark in marks:
-        attempt = mark.getPath().getParent()
-        chosen[attempt.getParent().getName()] = attempt.getName()
+    for folder in finished_folders(spark, f"{base}/batch_id=*/attempt=*"):
+        batch, attempt = folder.split("/")[-2:]
+        chosen[batch] = attempt
     paths = [f"{base}/{b}/{a}" for b, a in sorted(chosen.items())]
     return spark.read.option("basePath", base).parquet(*paths).drop("attempt")
 

@@ -8,6 +8,7 @@ from finlens.operators import warehouse as wh
 from finlens.plans import market, planning, statements
 from finlens.plans import warehouse as jobs
 from finlens.plans.feeds import Feeds
+from finlens.sources.versions import read_current, write_version
 
 
 def _rows(df):
@@ -41,6 +42,14 @@ def test_loads_rerun_to_the_same_table(spark, data_root, tmp_path):
     c = _rows(planning.actuals_close_load(spark, root, out=str(tmp_path / "a")))
     d = _rows(planning.actuals_close_load(spark, root, out=str(tmp_path / "a")))
     assert c == d
+    assert _rows(read_current(spark, str(tmp_path / "a"))) == c
+
+
+def test_stopped_write_is_not_the_current_version(spark, tmp_path):
+    table = str(tmp_path / "t")
+    write_version(spark.range(10), table)
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/version=99990101T000000000000-x")
+    assert read_current(spark, table).count() == 10
 
 
 def test_upsert_keeps_one_current_version_per_id(spark, data_root):

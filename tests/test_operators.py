@@ -17,6 +17,7 @@ from finlens.functions import rnd
 from finlens.operators import credit, fraud, macro, operations, quality, reports, warehouse
 from finlens.operators.calendar import calendar_dimension
 from finlens.operators.names import substring_matches
+from finlens.plans.quality import run_rules
 
 D = Decimal
 
@@ -234,13 +235,22 @@ def test_rule_run_isolates_a_broken_rule(spark):
     assert got == {"NEG": (1, "FAIL"), "BROKEN": (-1, "ERROR"), "MISSING_TABLE": (-1, "ERROR"), "DUP": (1, "FAIL")}
 
 
+def test_rule_that_fails_on_a_value_leaves_the_others(spark, tmp_path):
+    # The text "x" is made up to break the second rule while it runs.
+    t = spark.createDataFrame([(-5, "1"), (7, "x")], "v int, s string")
+    rules = [quality.Rule("NEG", "t", "v < 0"), quality.Rule("BREAKS", "t", "cast(s AS int) > 5"),
+             quality.Rule("DUP", "t", "s", kind="duplicates")]
+    got = {tuple(r) for r in run_rules({"t": t}, rules, "2026-01-01", str(tmp_path / "results")).collect()}
+    assert got == {("NEG", 1, "FAIL"), ("BREAKS", -1, "ERROR"), ("DUP", 0, "PASS")}
+
+
 def test_role_masking(spark):
     # Made-up borrower records for the test.
     df = spark.createDataFrame([(1, "Jane Roe Ltd", "A")], "borrower_key int, borrower_name string, rating string")
-    assert reports.role_masked_table(df, "credit", "DATA_VIEWER").count() == 0
-    masked = reports.role_masked_table(df, "credit", "CREDIT_OFFICER").first()
-    assert masked.borrower_name is None and masked.access_level == "READ"
-    assert reports.role_masked_table(df, "credit", "COMPLIANCE").first().borrower_name == "Jane Roe Ltd"
+    assert reports.role_masked_table(df, "ledger", reports.CREDIT_OFFICER).count() == 0
+    assert reports.role_masked_table(df, "credit", reports.CREDIT_OFFICER).first() == (1, None, "A")
+    auditor = reports.Role(frozenset({"credit", "ledger"}), sees_names=True)
+    assert reports.role_masked_table(df, "credit", auditor).first() == (1, "Jane Roe Ltd", "A")
 
 
 def test_pipeline_monitor_labels(spark):

@@ -88,11 +88,12 @@ def trade_settlement(trades: DataFrame, days: int = 2) -> DataFrame:
     })
 
 
-def daily_returns(prices: DataFrame) -> DataFrame:
-    """Per company and trading day: the return on the previous trading day's close, as a fraction."""
+def period_returns(prices: DataFrame) -> DataFrame:
+    """Per company and day in ``prices`` but its last: the return until its next day there, as a fraction."""
     w = Window.partitionBy("company_key").orderBy("trade_date")
-    prev = F.lag("close_price").over(w)
-    return prices.select("company_key", "trade_date", (ratio("close_price", prev) - 1).alias("day_return"))
+    following = F.lead("close_price").over(w)
+    return prices.select("company_key", "trade_date", (ratio(following, "close_price") - 1).alias("period_return")) \
+        .filter(F.col("period_return").isNotNull())
 
 
 def _sector_weights(positions: DataFrame, returns: DataFrame, companies: DataFrame, owner: str) -> DataFrame:
@@ -100,8 +101,8 @@ def _sector_weights(positions: DataFrame, returns: DataFrame, companies: DataFra
         returns.withColumnRenamed("trade_date", "as_of_date"), ["company_key", "as_of_date"], "left")
     g = p.groupBy(owner, "as_of_date", "gics_sector_code").agg(
         F.sum(dbl("market_value")).alias("_value"),
-        F.sum(dbl("market_value") * F.col("day_return")).alias("_weighted"),
-        F.sum(F.when(F.col("day_return").isNotNull(), dbl("market_value"))).alias("_priced"))
+        F.sum(dbl("market_value") * F.col("period_return")).alias("_weighted"),
+        F.sum(F.when(F.col("period_return").isNotNull(), dbl("market_value"))).alias("_priced"))
     total = F.sum("_value").over(Window.partitionBy(owner, "as_of_date"))
     return g.select(owner, "as_of_date", "gics_sector_code", ratio("_value", total).alias("w"),
                     ratio("_weighted", "_priced").alias("r"))
@@ -114,9 +115,9 @@ def brinson_attribution(positions: DataFrame, benchmark: DataFrame, returns: Dat
     ``positions`` has portfolio_id, benchmark_id, as_of_date, company_key and
     market_value; ``benchmark`` has benchmark_id, as_of_date, company_key
     and market_value; ``returns`` has company_key, trade_date and
-    day_return. Weights are value shares within the portfolio (or
-    benchmark) on the day, sector returns value-weighted returns of that
-    day. Allocation = (wp - wb) x rb, selection = wb x (rp - rb),
+    period_return, the return of the period that begins on that day. Weights
+    are value shares within the portfolio (or benchmark) on the day, sector
+    returns value-weighted returns of the period. Allocation = (wp - wb) x rb, selection = wb x (rp - rb),
     interaction = (wp - wb) x (rp - rb), all in percent; a sector missing
     on one side has weight 0 and the other side's return there, so it has no selection effect. Only days on which the portfolio holds
     positions are attributed.

@@ -131,7 +131,10 @@ def expense_anomalies(journal: DataFrame) -> DataFrame:
     scored = rows.withColumn("anomaly_score", anomaly_points(
         F.col("amount"), F.col("transaction_date"), F.col("created_by"), F.col("approved_by"),
     )).filter(F.col("anomaly_score") > 0)
-    return scored.join(per_vendor, "vendor_id", "left").select(
+    # Rows without a payee match no total; a key of their own spreads them over all tasks.
+    own_key = F.concat(F.lit("no payee "), F.xxhash64("transaction_key").cast("string"))
+    payee = F.when(F.col("vendor_id").isNull(), own_key).otherwise(F.col("vendor_id"))
+    return scored.withColumn("_payee", payee).join(per_vendor.withColumnRenamed("vendor_id", "_payee"), "_payee", "left").select(
         "transaction_key", "vendor_id", "amount", "anomaly_score",
         band("anomaly_score", ANOMALY_LEVELS, "LOW").alias("risk_level"),
         "vendor_txn_count", "vendor_total",

@@ -140,14 +140,17 @@ def momentum_rsi(prices: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def _in_range(df: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
-    return df.filter(F.col("trade_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+def _prices_between(prices: DataFrame, companies: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
+    """The latest prices of a date range; the range is put on the stored day number, so that it reaches the files."""
+    first, last = (int(str(day).replace("-", "")) for day in (start, end))
+    in_range = prices.filter(F.col("date_key").between(first, last))
+    return latest_prices(in_range, companies).filter(F.col("trade_date").isNotNull())
 
 
 def compound_growth(prices: DataFrame, companies: DataFrame, start: str = "2023-01-01", end: str = "2025-12-31",
                     initial: float = 10000.0) -> DataFrame:
     """Growth of an investment per company over a date range, compounding returns rounded to 4 places."""
-    s = _in_range(latest_prices(prices, companies), start, end).select(
+    s = _prices_between(prices, companies, start, end).select(
         "company_key", "trade_date", adjusted_price().alias("p"))
     prev = F.lag("p").over(_series())
     s = s.withColumn("return_pct", F.coalesce(rnd(ratio(F.col("p") - prev, prev) * 100, 4), F.lit(0.0)))
@@ -261,14 +264,13 @@ def correlation_matrix(prices: DataFrame, companies: DataFrame, start: str = "20
     co-moments with matrix products. No per-day pair rows are ever formed;
     block size bounds each task's memory (companies_per_block x days).
     """
-    s = _in_range(latest_prices(prices, companies), start, end).select(
+    s = _prices_between(prices, companies, start, end).select(
         "company_key", "trade_date", adjusted_price().alias("p"))
     prev = F.lag("p").over(_series())
     rets = s.select("company_key", F.datediff("trade_date", F.lit(start).cast("date")).alias("day"),
                     ratio(F.col("p") - prev, prev).alias("ret")).filter(F.col("ret").isNotNull())
     vectors = rets.groupBy("company_key").agg(F.sort_array(F.collect_list(F.struct("day", "ret"))).alias("v"))
-    n_companies = vectors.count()
-    blocks = max(1, math.ceil(n_companies / companies_per_block))
+    blocks = max(1, math.ceil(companies.count() / companies_per_block))
     tagged = vectors.select(
         "company_key", F.col("v.day").alias("days"), F.col("v.ret").alias("returns"),
         F.pmod(F.xxhash64("company_key"), F.lit(blocks)).alias("block"),

@@ -34,9 +34,9 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for job outputs.
 
     Taken from ``spark.finlens.output.dir`` when set, else a ``finlens``
-    folder under the cluster's ``spark.checkpoint.dir``, else under
-    ``spark.sql.warehouse.dir``. All three name storage every executor can
-    reach; nothing here falls back to a machine-local temporary folder.
+    folder under the cluster's ``spark.checkpoint.dir``. A local session may
+    set neither and writes under ``spark.sql.warehouse.dir``; on a cluster
+    that folder can be one machine's own, so there it is an error.
     """
     conf = spark.conf
     explicit = conf.get(OUTPUT_DIR_CONF, None)
@@ -45,19 +45,11 @@ def output_root(spark: SparkSession) -> str:
     checkpoint = conf.get("spark.checkpoint.dir", None)
     if checkpoint:
         return checkpoint.rstrip("/") + "/finlens"
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder that all executors share")
     return conf.get("spark.sql.warehouse.dir").rstrip("/") + "/finlens"
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job``."""
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set beside the outputs only when unset."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    folder = f"{output_root(spark)}/_checkpoints"
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder

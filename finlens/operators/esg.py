@@ -15,9 +15,6 @@ from finlens.functions import nz, ratio, rnd, rnd_sql
 from finlens.operators.companies import company_versions, latest_per_key
 from finlens.operators.statements import income_base, with_sector
 
-# Source preference: lower ranks win.
-SOURCE_PREFERENCE = {"ANNUAL_REPORT": 0, "THIRD_PARTY": 1}
-
 
 def esg_reports_by_company(esg: DataFrame, companies: DataFrame) -> DataFrame:
     """One ESG report per company_id and report_year (annual report first, then highest key)."""

@@ -303,7 +303,7 @@ def financial_summary(income: DataFrame, balance: DataFrame, cash: DataFrame, co
     current = current_companies(companies).select(
         "company_id", "ticker_symbol", F.upper(F.trim("country_code")).alias("country_code"),
         "reporting_currency", "industry_key")
-    sectors = F.broadcast(industries.select("industry_key", "gics_sector_name"))
+    sectors = industries.select("industry_key", "gics_sector_name")
 
     def millions(c: Column | str) -> Column:
         return rnd(dbl(c) / 1e6, 2)

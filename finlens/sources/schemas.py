@@ -64,6 +64,11 @@ FEED_DDL: dict[str, str] = {
         "econ_key BIGINT, country_code STRING, indicator_code STRING, indicator_name STRING, date_key INT, "
         "indicator_value DECIMAL(20,6), unit STRING, frequency STRING, source STRING, created_at TIMESTAMP_NTZ"
     ),
+    "portfolio_holdings": (
+        "holding_key BIGINT, portfolio_id STRING, company_key BIGINT, date_key INT, shares_held DECIMAL(18,6), "
+        "avg_cost_basis DECIMAL(14,4), market_price DECIMAL(14,4), portfolio_weight_pct DECIMAL(8,4), created_at "
+        "TIMESTAMP_NTZ"
+    ),
     "stock_prices": (
         "stock_price_key BIGINT, company_key BIGINT, date_key INT, open_price DECIMAL(14,4), high_price "
         "DECIMAL(14,4), low_price DECIMAL(14,4), close_price DECIMAL(14,4), adj_close_price DECIMAL(14,4), "

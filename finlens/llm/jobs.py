@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlens.llm import bpe, token_files
+from finlens.llm import bpe, sentencepiece_bpe, token_files
 from finlens.llm.exact_dedup import exact_duplicates
 from finlens.llm.licenses import license_notices
 from finlens.llm.line_dedup import drop_repeated_lines
@@ -40,6 +40,18 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encodes all documents with a SentencePiece model, decodes the ids, and gives digests of both."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    encoded = sentencepiece_bpe.encode(table(spark, folder, "documents"), model)
+    return sentencepiece_bpe.decode(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def token_file_export(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents' token ids to compressed files and reports what the files hold."""
     target = run_folder(spark, "token-files")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlens.functions import dbl, ratio, rnd
+from finlens.operators.companies import latest_per_key
 
 
 def _regime(code, value):
@@ -50,6 +51,14 @@ FX_THRESHOLDS: Mapping[str, tuple[float, str]] = {
 }
 
 
+def daily_rates(deliveries: DataFrame) -> DataFrame:
+    """One rate per currency pair and day: the last delivered one above 0. Codes are trimmed and in capitals."""
+    pair = ["base_currency", "quote_currency"]
+    rates = deliveries.withColumns({name: F.upper(F.trim(name)) for name in pair}).filter("spot_rate > 0")
+    daily = latest_per_key(rates, [*pair, "date_key"], [F.col("created_at").desc(), F.col("fx_rate_key").desc()])
+    return daily.select(*pair, F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("rate_date"), "spot_rate")
+
+
 def fx_trends(rates: DataFrame, thresholds: Mapping[str, tuple[float, str]] = FX_THRESHOLDS) -> DataFrame:
     """Per currency pair and date: previous rate, change %, 5-row mean and a strength label.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlens.functions import band, dbl, ratio, rnd
-from finlens.operators.companies import company_versions, current_companies
+from finlens.operators.companies import company_versions, current_companies, latest_per_key
 
 PORTFOLIO_DAY = ["portfolio_id", "as_of_date"]
 
@@ -80,6 +80,54 @@ def portfolio_summary(performance: DataFrame) -> DataFrame:
                     rnd(ratio(100 * dbl(gain), "total_cost"), 2).alias("return_pct"), "holdings")
 
 
+def latest_positions(holdings: DataFrame) -> DataFrame:
+    """The row that counts for each portfolio, company and day: the last delivered, then the highest key.
+
+    Rows are dealt by portfolio and company, which also serves the history of a position.
+    """
+    return latest_per_key(holdings.repartition("portfolio_id", "company_key"), ["portfolio_id", "company_key", "date_key"],
+                          [F.col("created_at").desc_nulls_last(), F.col("holding_key").desc()])
+
+
+def last_day_positions(holdings: DataFrame) -> DataFrame:
+    """Value and return on cost of every position on its portfolio's last day, at the table's own prices."""
+    last = holdings.groupBy("portfolio_id").agg(F.max("date_key").alias("date_key"))
+    positions = latest_positions(holdings.join(last, ["portfolio_id", "date_key"]))
+    return positions.select(
+        "portfolio_id", "company_key", (F.col("shares_held") * F.col("market_price")).cast("decimal(30,4)").alias("market_value"),
+        rnd(ratio(100 * dbl(F.col("market_price") - F.col("avg_cost_basis")), "avg_cost_basis"), 2).alias("return_pct"))
+
+
+def time_weighted_return(holdings: DataFrame) -> DataFrame:
+    """Monthly and since-inception return of every portfolio, free of the effect of purchases and sales.
+
+    A day's return is that of the shares held the day before, over the
+    companies held on both days: what is bought or sold in between has no
+    part in it. The day before is the portfolio's previous day with rows,
+    however long ago. The first day, a day on which nothing carries over and
+    one after worthless holdings return 0. Daily returns are chained.
+    """
+    held = latest_positions(holdings).select("portfolio_id", "company_key", "date_key", "shares_held", "market_price")
+    position = Window.partitionBy("portfolio_id", "company_key").orderBy("date_key")
+    held = held.withColumn("before", F.lag(F.struct("date_key", "shares_held", "market_price")).over(position))
+    # A position carries over if its previous row is of the portfolio's previous day, which its latest previous row shows.
+    shares = F.col("before.shares_held")
+    by_gap = held.groupBy("portfolio_id", "date_key", F.col("before.date_key").alias("held_on")).agg(
+        F.sum(F.col("shares_held") * F.col("market_price")).alias("value"),
+        F.sum(shares * F.col("market_price")).alias("now"), F.sum(shares * F.col("before.market_price")).alias("then"))
+    days = by_gap.groupBy("portfolio_id", "date_key").agg(
+        F.sum("value").alias("value"), F.collect_list(F.struct("held_on", "now", "then")).alias("gaps"))
+    previous = F.lag("date_key").over(Window.partitionBy("portfolio_id").orderBy("date_key"))
+    carried = F.get(F.filter("gaps", lambda g: g["held_on"] == F.col("previous")), F.lit(0))
+    growth = F.coalesce(ratio(carried["now"], carried["then"]), F.lit(1.0))
+    daily = days.withColumn("previous", previous).select("portfolio_id", "date_key", "value", growth.alias("growth"))
+    months = daily.groupBy("portfolio_id", F.floor(F.col("date_key") / 100).cast("int").alias("month")).agg(
+        F.count("*").alias("trading_days"), F.max_by(dbl("value"), "date_key").alias("end_value"), F.product("growth").alias("growth"))
+    so_far = F.product("growth").over(Window.partitionBy("portfolio_id").orderBy("month"))
+    return months.select("portfolio_id", "month", "trading_days", "end_value", rnd(100 * (F.col("growth") - 1), 4).alias("month_return_pct"),
+                         rnd(100 * (so_far - 1), 4).alias("total_return_pct"))
+
+
 def trade_settlement(trades: DataFrame, days: int = 2) -> DataFrame:
     """Net amount after commission and a settlement date ``days`` calendar days after the trade."""
     return trades.withColumns({

@@ -19,6 +19,7 @@ from finlens.operators import esg as eg
 from finlens.operators import fraud as fr
 from finlens.operators import market as mk
 from finlens.operators import planning as pl
+from finlens.operators import portfolio as pf
 from finlens.operators import scorecards as sc
 from finlens.operators import statements as st
 from finlens.operators.companies import company_versions, current_companies, latest_per_key, normalise_name
@@ -89,23 +90,21 @@ def fraud_signals(journal: DataFrame, companies: DataFrame, min_score: int = 20)
                                        F.max("anomaly_score").alias("max_fraud_score")))
 
 
-def holdings_by_company(performance: DataFrame, companies: DataFrame) -> DataFrame:
-    """Per company_id: value held across portfolios on each portfolio's latest day, and mean return."""
-    latest_day = performance.groupBy("portfolio_id").agg(F.max("as_of_date").alias("as_of_date"))
-    pos = performance.join(latest_day, ["portfolio_id", "as_of_date"]).join(company_versions(companies), "company_key")
-    return pos.groupBy("company_id").agg(
+def holdings_by_company(holdings: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per company_id: value held across portfolios on each portfolio's last day, and mean return on cost."""
+    return pf.last_day_positions(holdings).join(company_versions(companies), "company_key").groupBy("company_id").agg(
         F.sum("market_value").alias("holdings_value"), F.avg("return_pct").alias("avg_position_return_pct"))
 
 
 def company_360(income: DataFrame, balance: DataFrame, cash: DataFrame, companies: DataFrame, prices: DataFrame,
                 facilities: DataFrame, borrowers: DataFrame, journal: DataFrame, esg: DataFrame,
-                performance: DataFrame | None = None) -> DataFrame:
+                holdings: DataFrame) -> DataFrame:
     """Every scorecard year with market, holdings, credit, fraud and ESG context.
 
     Credit covers every borrower whose normalised name contains the
     company's current name, totalled per company (several borrowers add
-    up). ESG is taken from the latest report year in the whole table.
-    Holdings are attached when portfolio positions are given.
+    up). ESG is taken from the latest report year in the whole table,
+    holdings from each portfolio's last day.
     """
     score = sc.executive_scorecard(income, balance, cash, companies)
     ticker = current_companies(companies).select("company_id", "ticker_symbol", "company_name")
@@ -113,20 +112,17 @@ def company_360(income: DataFrame, balance: DataFrame, cash: DataFrame, companie
     latest_year = esg_rows.agg(F.max("report_year").alias("report_year"))
     esg_latest = eg.esg_scores(esg, income, companies).join(latest_year, "report_year").select(
         "company_id", F.col("report_year").alias("esg_year"), "composite_score", "esg_rating")
-    out = (score.join(ticker, "company_id", "left")
-           .join(latest_market_data(prices, companies), "company_id", "left")
-           .join(credit_by_name_substring(companies, facilities, borrowers), "company_id", "left")
-           .join(fraud_signals(journal, companies), "company_id", "left")
-           .join(esg_latest, "company_id", "left"))
-    cols = [*st.CY, "ticker_symbol", "company_name", "green_count", "performance_band", "price_date", "latest_close",
-            "latest_market_cap_m",
-            F.coalesce("facility_count", F.lit(0)).cast("bigint").alias("facility_count"), "total_outstanding",
-            "total_expected_loss", F.coalesce("fraud_flags", F.lit(0)).cast("bigint").alias("fraud_flags"),
-            "max_fraud_score", "esg_year", "composite_score", "esg_rating"]
-    if performance is not None:
-        out = out.join(holdings_by_company(performance, companies), "company_id", "left")
-        cols += ["holdings_value", "avg_position_return_pct"]
-    return out.select(*cols)
+    return (score.join(ticker, "company_id", "left")
+            .join(latest_market_data(prices, companies), "company_id", "left")
+            .join(credit_by_name_substring(companies, facilities, borrowers), "company_id", "left")
+            .join(fraud_signals(journal, companies), "company_id", "left")
+            .join(esg_latest, "company_id", "left")
+            .join(holdings_by_company(holdings, companies), "company_id", "left")
+            .select(*st.CY, "ticker_symbol", "company_name", "green_count", "performance_band", "price_date", "latest_close",
+                    "latest_market_cap_m",
+                    F.coalesce("facility_count", F.lit(0)).cast("bigint").alias("facility_count"), "total_outstanding",
+                    "total_expected_loss", F.coalesce("fraud_flags", F.lit(0)).cast("bigint").alias("fraud_flags"),
+                    "max_fraud_score", "esg_year", "composite_score", "esg_rating", "holdings_value", "avg_position_return_pct"))
 
 
 def monthly_close_pack(actuals: DataFrame, budgets: DataFrame, income: DataFrame, balance: DataFrame,

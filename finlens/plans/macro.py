@@ -16,11 +16,7 @@ def _codes(df: DataFrame, *names: str) -> DataFrame:
 
 def fx_trends(spark: SparkSession, root: str) -> DataFrame:
     """Exchange-rate trends per currency pair and day, on the latest non-zero delivery of each day."""
-    pair = ["base_currency", "quote_currency"]
-    rates = _codes(Feeds(spark, root).read("fx_rates"), *pair).filter("spot_rate > 0")
-    daily = latest_per_key(rates, [*pair, "date_key"], [F.col("created_at").desc(), F.col("fx_rate_key").desc()])
-    dated = daily.select(*pair, F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("rate_date"), "spot_rate")
-    return macro.fx_trends(dated)
+    return macro.fx_trends(macro.daily_rates(Feeds(spark, root).read("fx_rates")))
 
 
 def economic_context(spark: SparkSession, root: str) -> DataFrame:

@@ -13,10 +13,10 @@ def enterprise_360(spark: SparkSession, root: str) -> DataFrame:
     return rp.enterprise_360(f.income, f.balance, f.cash, f.companies, f.esg, f.facilities, f.borrowers)
 
 
-def company_360(spark: SparkSession, root: str, performance: DataFrame | None = None) -> DataFrame:
+def company_360(spark: SparkSession, root: str) -> DataFrame:
     f = Feeds(spark, root)
     return rp.company_360(f.income, f.balance, f.cash, f.companies, f.prices, f.facilities, f.borrowers, f.journal,
-                          f.esg, performance)
+                          f.esg, f.read("portfolio_holdings"))
 
 
 def monthly_close_pack(spark: SparkSession, root: str, year: int = 2025, month: int = 12) -> DataFrame:

@@ -42,7 +42,7 @@ def duplicate_payments(journal: DataFrame, lookback_rows: int = REPEAT_LOOKBACK_
     """
     pay = unique_entries(
         journal.filter((F.col("transaction_type") == "PAYMENT") & (F.col("is_reversed") == F.lit(False))
-                       & F.col("vendor_id").isNotNull())
+                       & F.col("vendor_id").isNotNull() & F.col("amount").isNotNull() & F.col("transaction_date").isNotNull())
         .select("transaction_key", "transaction_id", "vendor_id", "amount", "transaction_date",
                 F.upper(F.trim("currency")).alias("ccy"))
     ).withColumn("bucket", F.col("transaction_date"))
@@ -54,10 +54,12 @@ def duplicate_payments(journal: DataFrame, lookback_rows: int = REPEAT_LOOKBACK_
         "_rn": F.row_number().over(in_group_bucket),
     })
 
-    # Last payment of each payee-day, and the one before it in payee order.
+    # Last payment of each payee-day, and the one before it in payee order. A maximum alone would not need copies
+    # dropped; with the count it does, like the other branches, and all three share one scan and shuffle of the journal.
     bucket_last = (
         pay.groupBy("vendor_id", "bucket")
-        .agg(F.max(F.struct("transaction_date", "transaction_key", "transaction_id")).alias("_last"))
+        .agg(F.max(F.struct("transaction_date", "transaction_key", "transaction_id")).alias("_last"), F.count("*").alias("_rows"))
+        .filter("_rows > 0")
         .withColumn("_prev_bucket_last", F.lag("_last").over(Window.partitionBy("vendor_id").orderBy("bucket")))
         .select("vendor_id", "bucket", "_prev_bucket_last")
     )

@@ -223,36 +223,71 @@ WAREHOUSE_CONSTRAINTS: dict[str, Constraints] = {
 }
 
 
-def _row(table: str, kind: str, columns: Sequence[str], violations: Column) -> Column:
-    return F.struct(F.lit(table).alias("table_name"), F.lit(kind).alias("constraint_type"),
-                    F.lit(",".join(columns)).alias("column_name"), violations.cast("bigint").alias("violations"))
+@dataclass(frozen=True)
+class _Check:
+    """One constraint to count: rows of ``table`` that enter ``group`` with the values of ``columns`` as key.
+
+    A foreign key shares its group with the parent's primary key, which has slot 0.
+    """
+
+    table: str
+    kind: str
+    columns: tuple[str, ...]
+    group: int
+    slot: int = 0
+
+
+def _checks(constraints: Mapping[str, Constraints]) -> list[_Check]:
+    checks: list[_Check] = []
+    parents: dict[tuple[str, str], int] = {}
+    for table, c in constraints.items():
+        parents[table, ",".join(c.primary_key)] = len(checks)
+        for kind, columns in [("PRIMARY KEY", c.primary_key), *(("UNIQUE", u) for u in c.unique), *(("NOT NULL", (n,)) for n in c.not_null)]:
+            checks.append(_Check(table, kind, tuple(columns), len(checks)))
+    children: dict[int, int] = {}
+    for table, c in constraints.items():
+        for column, parent, parent_column in c.foreign_keys:
+            group = parents[parent, parent_column]
+            children[group] = children.get(group, 0) + 1
+            checks.append(_Check(table, "FOREIGN KEY", (column,), group, children[group]))
+    return checks
+
+
+def _entry(check: _Check) -> str:
+    """What a row adds to its check, as SQL: group, key and slot, or null if it does not count."""
+    first = check.columns[0]
+    values = ", ".join(f"coalesce('=' || CAST({c} AS STRING), '-')" for c in check.columns)
+    key = "''" if check.kind == "NOT NULL" else f"concat_ws(',', {values})"
+    entry = f"named_struct('group', {check.group}, 'key', {key}, 'slot', {check.slot})"
+    counts = {"NOT NULL": f"{first} IS NULL", "FOREIGN KEY": f"{first} IS NOT NULL"}.get(check.kind)
+    return f"IF({counts}, {entry}, NULL)" if counts else entry
 
 
 def constraint_check(tables: Mapping[str, DataFrame],
                      constraints: Mapping[str, Constraints] = WAREHOUSE_CONSTRAINTS) -> DataFrame:
     """Violations of every declared primary key, unique, not-null and foreign-key constraint.
 
-    Per table, one aggregate counts rows and nulls; key uniqueness is
-    ``rows - distinct keys`` from a grouped count (NULL is a value), and a
-    foreign key is a ``left_anti`` join against the parent's distinct keys,
-    which adaptive execution broadcasts while the parent is small.
+    Each table is read once. Its rows name the keys they hold, and one
+    aggregate over all tables counts every key's rows, those of the table it
+    belongs to apart from those that refer to it. So repeated keys (null is a
+    value), missing parents and nulls are found together. Foreign keys need
+    their parent table's primary key among ``constraints``.
     """
-    parts: list[DataFrame] = []
-    for table, c in constraints.items():
-        df = tables[table]
-        counts = df.agg(F.count(F.lit(1)).alias("_rows"),
-                        *[F.count_if(F.col(n).isNull()).alias(f"_null_{n}") for n in c.not_null])
-        rows = [_row(table, "NOT NULL", [n], F.col(f"_null_{n}")) for n in c.not_null]
-        parts.append(counts.select(F.explode(F.array(*rows)).alias("r")) if rows else None)
-        for kind, cols in [("PRIMARY KEY", c.primary_key)] + [("UNIQUE", u) for u in c.unique]:
-            dupes = df.groupBy(*cols).count().agg(F.sum(F.col("count") - 1).alias("_v"))
-            parts.append(dupes.select(_row(table, kind, cols, F.coalesce("_v", F.lit(0))).alias("r")))
-        for col, parent, parent_col in c.foreign_keys:
-            keys = tables[parent].select(F.col(parent_col).alias(col)).distinct()
-            orphans = df.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
-            parts.append(orphans.agg(_row(table, "FOREIGN KEY", [col], F.count(F.lit(1))).alias("r")))
-    out = None
-    for p in parts:
-        if p is not None:
-            out = p if out is None else out.unionByName(p)
-    return out.select("r.*")
+    checks = _checks(constraints)
+    slots = range(1 + max(check.slot for check in checks))
+    entries = None
+    for table in constraints:
+        named = ", ".join(_entry(check) for check in checks if check.table == table)
+        part = tables[table].selectExpr(f"inline(array_compact(array({named})))")
+        entries = part if entries is None else entries.unionByName(part)
+    keys = entries.groupBy("group", "key").agg(*[F.count_if(F.col("slot") == s).alias(f"n{s}") for s in slots])
+    nulls = [check.group for check in checks if check.kind == "NOT NULL"]
+    own = F.when(F.col("group").isin(nulls), F.col("n0")).otherwise(F.greatest(F.col("n0") - 1, F.lit(0)))
+    found = keys.groupBy("group").agg(
+        F.sum(own).alias("v0"), *[F.sum(F.when(F.col("n0") == 0, F.col(f"n{s}"))).alias(f"v{s}") for s in slots[1:]])
+    by_slot = F.posexplode(F.array(*[f"v{s}" for s in slots])).alias("slot", "violations")
+    declared = found.sparkSession.createDataFrame(
+        [(c.table, c.kind, ",".join(c.columns), c.group, c.slot) for c in checks],
+        "table_name string, constraint_type string, column_name string, group int, slot int")
+    return declared.join(found.select("group", by_slot), ["group", "slot"], "left").select(
+        "table_name", "constraint_type", "column_name", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))

@@ -62,3 +62,14 @@ def test_plan_keeps_work_distributed(spark, data_root, name):
         if "Exchange SinglePartition" in line:
             child = lines[i + 1] if i + 1 < len(lines) else ""
             assert "partial_" in child, f"single-task exchange above: {child.strip()[:120]}"
+
+
+@pytest.mark.parametrize(("job", "scans"), [
+    (fraud.duplicate_payments, 1),
+    (quality.constraint_check, 12),  # one for each table with constraints
+])
+def test_tables_are_read_once(spark, data_root, job, scans):
+    df = job(spark, f"{data_root}/sf0.01")
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan") == scans

@@ -1,14 +1,11 @@
 """Exact substring matching between two name columns without a cross join.
 
 ``contains(haystack, needle)`` over all pairs of two tables is a nested-loop
-join whose cost is the product of their sizes. Here every needle is keyed by
-its first ``q`` characters (all of it when shorter), and every haystack
-emits each of its substrings of length 1..q with their start positions. A
-needle can only occur in a haystack that has its key as a substring, so an
-equi-join on the key finds every candidate pair, and a final ``contains``
-test keeps the true matches. The result is exact; the join is a hash
-shuffle on the key, and each haystack fans out to at most ``q`` rows per
-character.
+join whose cost is the product of their sizes. Here every haystack names its
+substrings, but only those as long as some needle, and an equality join on
+the whole substring finds the needles. Every joined pair is a match, however
+many needles begin alike; a haystack gives at most one row for each of its
+characters and each length that needles have.
 """
 
 from __future__ import annotations
@@ -16,24 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GRAM = 4
 
-
-def substring_matches(needles: DataFrame, needle_col: str, haystacks: DataFrame, haystack_col: str,
-                      q: int = GRAM) -> DataFrame:
+def substring_matches(needles: DataFrame, needle_col: str, haystacks: DataFrame, haystack_col: str) -> DataFrame:
     """All (needle row, haystack row) pairs where the haystack string contains the needle string.
 
     Both inputs keep all their columns (names must not clash). Empty or
-    NULL needles match nothing.
+    NULL needles match nothing. Repeated haystack rows count once.
     """
-    n = needles.filter(F.length(needle_col) > 0).withColumn(
-        "_gram", F.substring(F.col(needle_col), 1, q))
-    length = F.length(haystack_col)
-    grams = haystacks.filter(length > 0).withColumn(
-        "_g", F.explode(F.sequence(F.lit(1), length))
-    ).withColumn(
-        "_k", F.explode(F.sequence(F.lit(1), F.least(F.lit(q), length - F.col("_g") + 1)))
-    ).withColumn("_gram", F.substring(F.col(haystack_col), F.col("_g"), F.col("_k"))).drop("_g", "_k")
-    # One candidate row per (needle, haystack) even when the key occurs several times.
-    candidates = grams.dropDuplicates([*haystacks.columns, "_gram"]).join(n, "_gram")
-    return candidates.filter(F.col(haystack_col).contains(F.col(needle_col))).drop("_gram")
+    found = needles.filter(F.length(needle_col) > 0)
+    # One row: names have few different lengths, whatever their number.
+    lengths = found.agg(F.collect_set(F.length(needle_col)).alias("_lengths"))
+    starts = haystacks.filter(F.length(haystack_col) > 0).crossJoin(lengths).withColumn(
+        "_start", F.explode(F.sequence(F.lit(1), F.length(haystack_col))))
+    fitting = F.filter("_lengths", lambda n: n <= F.length(haystack_col) - F.col("_start") + 1)
+    parts = starts.withColumn("_length", F.explode(fitting)).withColumn("_part", F.substring(F.col(haystack_col), F.col("_start"), F.col("_length")))
+    parts = parts.select(*haystacks.columns, "_part").distinct()
+    return parts.join(found, parts["_part"] == found[needle_col]).drop("_part")

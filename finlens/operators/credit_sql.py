@@ -92,3 +92,19 @@ SELECT facility_key, period::INTEGER AS period, (orig + to_months(period))::DATE
   cum AS cumulative_interest
 FROM sched
 """
+
+LOAN_PROVISIONS = f"""WITH dashboard AS ({CREDIT_RISK_DASHBOARD}),
+x AS (
+  SELECT d.facility_key, d.stage, d.exposure, f.facility_type, CASE WHEN pd_used IS NOT NULL THEN greatest(least(pd_used / 100, 1), 0) END AS p, lgd_used / 100 AS l,
+    greatest(1, date_sub('month', DATE '2026-01-01', f.maturity_date)) AS n, f.interest_rate_pct::DOUBLE / 1200 AS r
+  FROM dashboard d JOIN loan_facilities f USING (facility_key)),
+h AS (SELECT *, CASE stage WHEN 'STAGE 1' THEN least(12, n) WHEN 'STAGE 2' THEN n ELSE 0 END::INTEGER AS horizon_months FROM x),
+months AS (
+  SELECT facility_key, sum(
+    CASE WHEN facility_type <> 'TERM_LOAN' THEN 1 WHEN r = 0 THEN (n - k + 1)::DOUBLE / n
+         ELSE (pow(1 + r, n) - pow(1 + r, k - 1)) / (pow(1 + r, n) - 1) END
+    * (pow(1 - p, (k - 1)::DOUBLE / 12) - pow(1 - p, k::DOUBLE / 12)) / pow(1 + r, k)) AS expected
+  FROM h, range(1, 1000) m(k) WHERE k <= horizon_months GROUP BY facility_key)
+SELECT facility_key, stage, horizon_months, exposure, l * exposure * CASE WHEN stage = 'STAGE 3' THEN 1 ELSE expected END AS provision
+FROM h LEFT JOIN months USING (facility_key)
+"""

@@ -11,6 +11,8 @@ hash aggregates with map-side combining, joined back to the scored rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +101,39 @@ def duplicate_payments(journal: DataFrame, lookback_rows: int = REPEAT_LOOKBACK_
     )
 
 
+APPROVAL_LIMITS = (5000, 10000, 25000)
+
+
+def split_payments(journal: DataFrame, limits: Sequence[int] = APPROVAL_LIMITS, max_gap_days: int = 1) -> DataFrame:
+    """Runs of payments to one payee that each stay under an approval limit and together reach it.
+
+    Per company, payee and currency (null is a value of its own), payments at
+    most ``max_gap_days`` apart form a run, for each limit among the payments
+    below it. Payments are first added up per day, so a busy payee reaches
+    the search for runs as one row a day. Copies count once, reversed
+    payments not at all.
+    """
+    pay = unique_entries(
+        journal.filter((F.col("transaction_type") == "PAYMENT") & ~F.coalesce(F.col("is_reversed"), F.lit(False))
+                       & F.col("vendor_id").isNotNull() & (F.col("amount") > 0) & (F.col("amount") < max(limits)))
+        .select("transaction_key", "company_key", "vendor_id", F.upper(F.trim("currency")).alias("currency"), "transaction_date",
+                "amount", F.lower(F.trim("created_by")).alias("creator"), F.col("approved_by").isNull().alias("unapproved")))
+    payee = ["company_key", "vendor_id", "currency", "approval_limit"]
+    above = F.filter(F.array(*[F.lit(limit) for limit in sorted(limits)]), lambda limit: limit > F.col("amount"))
+    days = pay.withColumn("approval_limit", F.explode(above)).groupBy(*payee, "transaction_date").agg(
+        F.count("*").alias("payments"), F.sum("amount").alias("amount"), F.collect_set("creator").alias("creators"),
+        F.count_if("unapproved").alias("unapproved"))
+    history = Window.partitionBy(*payee).orderBy("transaction_date")
+    gap = F.datediff("transaction_date", F.lag("transaction_date").over(history))
+    starts = days.withColumn("start", F.when(F.coalesce(gap > max_gap_days, F.lit(True)), F.col("transaction_date")))
+    runs = starts.withColumn("first_date", F.last("start", ignorenulls=True).over(history)).groupBy(*payee, "first_date").agg(
+        F.max("transaction_date").alias("last_date"), F.sum("payments").alias("payment_count"),
+        F.sum("amount").cast("decimal(30,4)").alias("total_amount"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("creators")))).cast("bigint").alias("creators"),
+        F.sum("unapproved").alias("unapproved_count"))
+    return runs.filter((F.col("payment_count") >= 2) & (F.col("total_amount") >= F.col("approval_limit")))
+
+
 def anomaly_points(amount: Column, txn_date: Column, created_by: Column, approved_by: Column) -> Column:
     """Red-flag points of one manual expense debit (0 when nothing is flagged)."""
     def pts(test: Column, points: int) -> Column:

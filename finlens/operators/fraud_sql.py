@@ -98,3 +98,22 @@ SELECT g.company_key, g.digit::INTEGER AS digit, count(d.digit) AS digit_count,
 FROM g LEFT JOIN d ON d.company_key = g.company_key AND d.digit = g.digit
 GROUP BY g.company_key, g.digit, g.n
 """
+
+SPLIT_PAYMENTS = """WITH pay AS (
+  SELECT DISTINCT transaction_key, company_key, vendor_id, upper(trim(currency)) AS currency, transaction_date, amount,
+    lower(trim(created_by)) AS creator, approved_by
+  FROM journal_entries
+  WHERE transaction_type = 'PAYMENT' AND is_reversed IS DISTINCT FROM true AND vendor_id IS NOT NULL AND amount > 0),
+below AS (SELECT p.*, approval_limit FROM pay p, (VALUES (5000), (10000), (25000)) l(approval_limit) WHERE amount < approval_limit),
+marked AS (
+  SELECT *, coalesce(transaction_date - lag(transaction_date) OVER w > 1, true)::INTEGER AS opens FROM below
+  WINDOW w AS (PARTITION BY company_key, vendor_id, currency, approval_limit ORDER BY transaction_date, transaction_key)),
+runs AS (
+  SELECT *, sum(opens) OVER (PARTITION BY company_key, vendor_id, currency, approval_limit ORDER BY transaction_date, transaction_key) AS run
+  FROM marked)
+SELECT company_key, vendor_id, currency, approval_limit, min(transaction_date) AS first_date, max(transaction_date) AS last_date,
+  count(*) AS payment_count, sum(amount) AS total_amount, count(DISTINCT creator) AS creators,
+  count(*) FILTER (WHERE approved_by IS NULL) AS unapproved_count
+FROM runs GROUP BY company_key, vendor_id, currency, approval_limit, run
+HAVING count(*) >= 2 AND sum(amount) >= approval_limit
+"""

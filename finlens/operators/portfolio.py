@@ -8,11 +8,14 @@ holds more than one portfolio-day's positions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlens.functions import band, dbl, ratio, rnd
 from finlens.operators.companies import company_versions, current_companies, latest_per_key
+from finlens.operators.market import trade_date
 
 PORTFOLIO_DAY = ["portfolio_id", "as_of_date"]
 
@@ -128,6 +131,48 @@ def time_weighted_return(holdings: DataFrame) -> DataFrame:
                          rnd(100 * (so_far - 1), 4).alias("total_return_pct"))
 
 
+def portfolio_value_at_risk(holdings: DataFrame, prices: DataFrame, companies: DataFrame,
+                            confidences: Sequence[int] = (95, 99)) -> DataFrame:
+    """One-day value at risk and expected shortfall of every portfolio's last positions, by replaying past market days.
+
+    Each day of the price table up to the portfolio's last one, but the
+    table's first, is a scenario: positions gain or lose as their company did
+    since its previous price, and nothing without a price or for an unknown
+    company. The value at risk is the smallest loss that the given percentage
+    of scenarios stay within; the shortfall is the mean loss from there up.
+    Both are null without scenarios and negative if even bad days gain.
+    """
+    versions = company_versions(companies)
+    last = holdings.groupBy("portfolio_id").agg(F.max("date_key").alias("date_key"))
+    positions = latest_positions(holdings.join(last, ["portfolio_id", "date_key"])).join(versions, "company_key", "left").select(
+        "portfolio_id", "company_id", trade_date().alias("last_day"), dbl(F.col("shares_held") * F.col("market_price")).alias("value"))
+    held = positions.groupBy("portfolio_id", "last_day", "company_id").agg(F.sum("value").alias("value"))
+
+    closes = latest_per_key(prices.filter("close_price > 0").join(versions, "company_key"), ["company_id", "date_key"],
+                            [F.col("created_at").desc_nulls_last(), F.col("stock_price_key").desc()])
+    before = F.lag("close_price").over(Window.partitionBy("company_id").orderBy("date_key"))
+    returns = closes.select("company_id", trade_date().alias("day"), (ratio("close_price", before) - 1).alias("change"))
+    # One row with the market's days, which grow with the calendar alone.
+    days = returns.agg(F.sort_array(F.collect_set("day")).alias("days"))
+    portfolios = held.groupBy("portfolio_id", "last_day").agg(F.sum("value").alias("portfolio_value")).crossJoin(days)
+    counted = F.filter(F.slice("days", 2, F.greatest(F.size("days"), F.lit(1))), lambda day: day <= F.col("last_day"))
+    quiet = portfolios.select("portfolio_id", F.explode(counted).alias("day"), F.lit(0.0).alias("loss"))
+    moved = held.join(returns.filter("change IS NOT NULL"), "company_id").filter("day <= last_day").select(
+        "portfolio_id", "day", (-F.col("value") * F.col("change")).alias("loss"))
+    losses = quiet.unionByName(moved).groupBy("portfolio_id", "day").agg(F.sum("loss").alias("loss"))
+    ranked = losses.groupBy("portfolio_id").agg(F.sort_array(F.collect_list("loss")).alias("losses"))
+
+    found = portfolios.drop("days").join(ranked, "portfolio_id", "left").withColumn(
+        "confidence_pct", F.explode(F.array(*[F.lit(c) for c in confidences]))).withColumn(
+        "scenarios", F.coalesce(F.size("losses"), F.lit(0)).cast("bigint"))
+    place = F.ceil(F.col("confidence_pct") * F.col("scenarios") / 100).cast("int") - 1
+    found = found.withColumn("value_at_risk", F.get("losses", place))
+    worst = F.filter("losses", lambda loss: loss >= F.col("value_at_risk"))
+    return found.select(
+        "portfolio_id", "confidence_pct", "last_day", "portfolio_value", "scenarios", "value_at_risk",
+        F.try_divide(F.aggregate(worst, F.lit(0.0), lambda total, loss: total + loss), F.size(worst)).alias("expected_shortfall"))
+
+
 def trade_settlement(trades: DataFrame, days: int = 2) -> DataFrame:
     """Net amount after commission and a settlement date ``days`` calendar days after the trade."""
     return trades.withColumns({

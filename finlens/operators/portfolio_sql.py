@@ -1,4 +1,4 @@
-"""DuckDB SQL stating what the time-weighted return query returns."""
+"""DuckDB SQL stating what the portfolio return and risk queries return."""
 
 from __future__ import annotations
 
@@ -27,3 +27,32 @@ SELECT portfolio_id, month::INTEGER AS month, trading_days, end_value, {r("100 *
   {r("100 * (product(growth) OVER (PARTITION BY portfolio_id ORDER BY month) - 1)", 4)} AS total_return_pct
 FROM months
 """
+
+PORTFOLIO_VALUE_AT_RISK = """WITH held AS (
+  SELECT portfolio_id, company_key, date_key, (shares_held * market_price)::DOUBLE AS value
+  FROM (SELECT *, row_number() OVER (PARTITION BY portfolio_id, company_key, date_key ORDER BY created_at DESC, holding_key DESC) AS rn,
+          max(date_key) OVER (PARTITION BY portfolio_id) AS last_key FROM portfolio_holdings) t
+  WHERE rn = 1 AND date_key = last_key),
+closes AS (
+  SELECT company_id, date_key, close_price::DOUBLE AS close
+  FROM (SELECT c.company_id, p.*, row_number() OVER (PARTITION BY c.company_id, date_key ORDER BY created_at DESC, stock_price_key DESC) AS rn
+        FROM stock_prices p JOIN companies c USING (company_key) WHERE close_price > 0) t
+  WHERE rn = 1),
+returns AS (SELECT *, close / lag(close) OVER (PARTITION BY company_id ORDER BY date_key) - 1 AS change FROM closes),
+days AS (SELECT DISTINCT date_key FROM closes WHERE date_key > (SELECT min(date_key) FROM closes)),
+books AS (SELECT portfolio_id, date_key AS last_key, sum(value) AS portfolio_value FROM held GROUP BY ALL),
+losses AS (
+  SELECT b.portfolio_id, d.date_key, -sum(coalesce(h.value * r.change, 0)) AS loss
+  FROM books b JOIN days d ON d.date_key <= b.last_key
+  JOIN (SELECT portfolio_id, value, company_id FROM held LEFT JOIN companies USING (company_key)) h ON h.portfolio_id = b.portfolio_id
+  LEFT JOIN returns r ON r.company_id = h.company_id AND r.date_key = d.date_key
+  GROUP BY b.portfolio_id, d.date_key),
+placed AS (SELECT *, row_number() OVER (PARTITION BY portfolio_id ORDER BY loss) AS place, count(*) OVER (PARTITION BY portfolio_id) AS n FROM losses),
+risk AS (
+  SELECT portfolio_id, c AS confidence_pct, any_value(n) AS scenarios, min(loss) FILTER (WHERE 100 * place >= c * n) AS value_at_risk,
+    avg(loss) FILTER (WHERE 100 * place >= c * n) AS expected_shortfall
+  FROM placed, (VALUES (95), (99)) v(c) GROUP BY portfolio_id, c)
+SELECT b.portfolio_id, c AS confidence_pct, strptime(last_key::VARCHAR, '%Y%m%d')::DATE AS last_day, portfolio_value,
+  coalesce(scenarios, 0) AS scenarios, value_at_risk, expected_shortfall
+FROM books b CROSS JOIN (VALUES (95), (99)) v(c) LEFT JOIN risk r ON r.portfolio_id = b.portfolio_id AND r.confidence_pct = c
+"""

@@ -27,6 +27,10 @@ def vendor_risk_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return fr.vendor_risk_scorecard(fr.duplicate_payments(journal), fr.expense_anomalies(journal), journal)
 
 
+def split_payments(spark: SparkSession, root: str) -> DataFrame:
+    return fr.split_payments(Feeds(spark, root).journal)
+
+
 def benford_first_digit(spark: SparkSession, root: str) -> DataFrame:
     return fr.benford_first_digit(Feeds(spark, root).journal)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlens.operators import market as mk
+from finlens.operators import valuation
 from finlens.plans.feeds import Feeds
 from finlens.session import output_root
 from finlens.sources.months import month_checksums, month_of, read_manifest, read_months, replace_months
@@ -65,3 +66,8 @@ def compound_growth(spark: SparkSession, root: str) -> DataFrame:
 def stock_returns(spark: SparkSession, root: str) -> DataFrame:
     f = Feeds(spark, root)
     return mk.stock_returns(f.prices, f.companies)
+
+
+def valuation_history(spark: SparkSession, root: str) -> DataFrame:
+    f = Feeds(spark, root)
+    return valuation.valuation_history(f.prices, f.income, f.balance, f.companies)

@@ -24,6 +24,8 @@ from finlens.llm.pieces import PieceCache
 
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int64).max
+# Ids decoded at once; a longer single text is decoded alone.
+IDS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -205,7 +207,7 @@ def _with_bytes(symbols: list[int], vocabulary: Vocabulary) -> list[int]:
 @functools.cache
 def _encoder(model_file: str) -> PieceCache:
     vocabulary = load_model(model_file)
-    return PieceCache(lambda parts: encode_parts(parts, vocabulary))
+    return PieceCache(lambda parts: encode_parts(parts, vocabulary), max_pieces=400_000)
 
 
 def encode(documents: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -234,25 +236,33 @@ def encode(documents: DataFrame, model_file: str, id_column: str = "doc_id", tex
     return rows.mapInArrow(run, f"`{id_column}` {kind}, ids array<int>")
 
 
+def _decode_lists(ids: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary) -> pa.Array:
+    """The texts of consecutive id lists, without the space that leads each."""
+    sizes = vocabulary.token_sizes[ids]
+    data = text.gather(vocabulary.token_bytes, vocabulary.token_starts[ids], sizes)
+    bounds = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], ends])]
+    led = bounds[:-1][bounds[1:] > bounds[:-1]]
+    led = led[data[led] == ord(" ")]
+    bounds = (bounds - np.searchsorted(led, bounds)).astype(np.int64)
+    decoded = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(bounds), pa.py_buffer(np.delete(data, led))])
+    return decoded.cast(pa.large_string())
+
+
 def decode(encoded: DataFrame, model_file: str, id_column: str = "doc_id") -> DataFrame:
     """The texts of ``encode``'s rows: the id column, ``ids`` and ``decoded``. The space put before each text is taken off."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_model(model_file)
         for batch in batches:
-            lists = batch.column(1)
-            ids = lists.flatten().to_numpy(zero_copy_only=False)
-            ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
-            sizes = vocabulary.token_sizes[ids]
-            places = np.concatenate([[0], np.cumsum(sizes)])
-            data = text.gather(vocabulary.token_bytes, vocabulary.token_starts[ids], sizes)
-            bounds = places[np.concatenate([[0], ends])]
-            led = bounds[:-1][(bounds[1:] > bounds[:-1])]
-            led = led[data[led] == ord(" ")]
-            data = np.delete(data, led)
-            bounds = bounds - np.searchsorted(led, bounds)
-            decoded = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists, decoded.cast(pa.large_string())], names=[id_column, "ids", "decoded"])
+            ends = np.cumsum(batch.column(1).value_lengths().to_numpy(zero_copy_only=False))
+            first = 0
+            while first < len(ends):
+                before = ends[first - 1] if first else 0
+                end = max(first + 1, int(np.searchsorted(ends, before + IDS_AT_ONCE, side="right")))
+                rows = batch.slice(first, end - first)
+                decoded = _decode_lists(rows.column(1).flatten().to_numpy(zero_copy_only=False), ends[first:end] - before, vocabulary)
+                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), decoded], names=[id_column, "ids", "decoded"])
+                first = end
 
     kind = encoded.schema[id_column].dataType.simpleString()
     return encoded.select(id_column, "ids").mapInArrow(run, f"`{id_column}` {kind}, ids array<int>, decoded string")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlens.llm.mixing import count_words
+from finlens.llm.scratch import stored
 
 MIN_WORDS = 4
 
@@ -50,12 +51,9 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
         bounds = [F.min("number").over(frame).alias("low"), F.max("number").over(frame).alias("high")]
         return F.when(F.sum("words").over(frame) >= min_words, F.struct(F.xxhash64(content, F.lit(side)).alias("a"), F.hash(content).alias("b"), *bounds))
 
-    lines = lines.select(
-        *one, "line", "number",
-        F.min(F.struct("hash", "number")).over(forwards).alias("fingerprint"),
-        stretch(forwards, 0).alias("ahead"),
-        stretch(backwards, 1).alias("behind"),
-    )
+    fingerprint = F.min(F.struct("hash", "number")).over(forwards).alias("fingerprint")
+    # Stored, so that texts are split and hashed once for all steps below.
+    lines = stored(lines.select(*one, "line", "number", fingerprint, stretch(forwards, 0).alias("ahead"), stretch(backwards, 1).alias("behind")))
     selected = lines.filter("ahead IS NOT NULL").select(*one, "fingerprint.*").distinct()
     again = selected.groupBy("hash").count().filter("count > 1").select("hash")
     suspects = selected.join(again, "hash", "left_semi").select(*one).distinct()
@@ -79,11 +77,13 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     )
 
 
-def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, counts: tuple[str, str] = ("lines", "lines_dropped")) -> DataFrame:
     """The documents with their repeated runs of lines taken out of ``text``.
 
-    Adds ``lines`` and ``lines_dropped``. All rows and other columns stay; a
-    document that repeats earlier ones from end to end keeps an empty text.
+    Adds the number of lines and of those dropped, in columns named by
+    ``counts``; columns that had these names go. All rows and other columns
+    stay; a document that repeats earlier ones from end to end keeps an empty
+    text.
     """
     runs = repeated_runs(documents, min_words).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first_line", "last_line")).alias("_runs"))
     runs = runs.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), "_runs")
@@ -91,5 +91,5 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
     split = F.split(documents["text"], "\n")
     left = F.filter(split, lambda _, i: ~F.exists("_runs", lambda run: (run["first_line"] <= i) & (i <= run["last_line"])))
     dropped = F.coalesce(F.aggregate("_runs", F.lit(0), lambda total, run: total + run["last_line"] - run["first_line"] + 1), F.lit(0))
-    kept = [F.when(F.col("_runs").isNull(), documents["text"]).otherwise(F.array_join(left, "\n")).alias("text") if c == "text" else documents[c] for c in documents.columns]
-    return joined.select(*kept, F.coalesce(F.size(split), F.lit(0)).alias("lines"), dropped.alias("lines_dropped"))
+    kept = [F.when(F.col("_runs").isNull(), documents["text"]).otherwise(F.array_join(left, "\n")).alias("text") if c == "text" else documents[c] for c in documents.columns if c not in counts]
+    return joined.select(*kept, F.coalesce(F.size(split), F.lit(0)).alias(counts[0]), dropped.alias(counts[1]))

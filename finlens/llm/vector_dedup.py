@@ -181,7 +181,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
         F.col("label").isNotNull() & F.col("vec_id").isNotNull()
         & F.coalesce(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
         & F.coalesce(F.exists("embedding", lambda x: x != 0), F.lit(False))
-    )
+    )
     space = F.when(valid, F.concat_ws(":", F.col("label").cast("string"), F.size("embedding").cast("string")))
     rows = vectors.select("vec_id", "embedding", space.alias("space"))
     groups = stored(rows.filter("space IS NOT NULL").groupBy("space", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("weight")))

@@ -27,9 +27,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes repeated runs of lines out of the texts; documents of which nothing is left go."""
-    cleaned = drop_repeated_lines(docs).filter("lines_dropped = 0 OR trim(BOTH ' \t\r\n' FROM text) <> ''")
+    cleaned = drop_repeated_lines(docs, counts=("_lines", "_dropped")).filter("_dropped = 0 OR trim(BOTH ' \t\r\n' FROM text) <> ''")
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("lines_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+        cleaned = cleaned.withColumn("n_chars", F.when(F.col("_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return cleaned.select(docs.columns)
 
 

@@ -97,6 +97,12 @@ def _scenario_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             names=["borrower_type", "part", "cents"])
 
 
+def _add_up(rows: pa.Table) -> pa.Table:
+    """One row for the same scenarios and borrower type of all tasks."""
+    total = rows["cents"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).sum(axis=0)
+    return pa.table({"borrower_type": rows["borrower_type"][:1], "part": rows["part"][:1], "cents": pa.array([total], pa.list_(pa.int64()))})
+
+
 def economic_capital(facilities: DataFrame, borrowers: DataFrame) -> DataFrame:
     """One-year losses of the loan book that are not exceeded with 95, 99 and 99.9% confidence, per borrower type and in all.
 
@@ -115,8 +121,9 @@ def economic_capital(facilities: DataFrame, borrowers: DataFrame) -> DataFrame:
     expected = per_borrower.select("p", "loss", books.alias("book")).groupBy("book").agg(
         F.sum((F.col("p") * dbl("loss")).cast("decimal(38,6)")).cast("double").alias("expected_loss"))
 
-    losses = per_borrower.select("borrower_key", "borrower_type", "p", dbl("loss")).mapInArrow(
-        _scenario_losses, "borrower_type string, part int, cents array<bigint>")
+    totals = "borrower_type string, part int, cents array<bigint>"
+    losses = per_borrower.select("borrower_key", "borrower_type", "p", dbl("loss")).mapInArrow(_scenario_losses, totals)
+    losses = losses.groupBy("borrower_type", "part").applyInArrow(_add_up, totals)
     scenarios = losses.select(books.alias("book"), "part", F.posexplode("cents").alias("place", "cents")).groupBy("book", "part", "place").agg(F.sum("cents").alias("cents"))
     # One book's losses in order, as many as there are scenarios; each quantile is one of them.
     ranked = F.sort_array(F.collect_list("cents"))

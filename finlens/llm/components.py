@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = pairs.union(pairs.select("low", "high")).toDF("node", "other")
         smallest = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
-        moved = both.filter("other > node").join(smallest, "node").select(F.col("other").alias("high"), F.col("root").alias("low")).distinct()
+        moved = both.filter("other > node").join(smallest, "node").select(F.col("other").alias("high"), F.col("root").alias("low"))
         lowest = moved.groupBy("high").agg(F.min("low").alias("root"))
         hung = moved.join(lowest, "high").select(F.when(F.col("low") > F.col("root"), F.col("low")).otherwise(F.col("high")).alias("high"), F.col("root").alias("low"))
         selves = pairs.filter("high = low")

@@ -32,8 +32,10 @@ _LOWEST_OF_FOUR = np.uint64(0x1111111111111111)
 TREES = 10
 # Nodes of up to this many documents are compared exhaustively.
 SMALL_NODE = 100
-# Members of a large node of alike documents that are compared with all its members.
+# Members of a large node of alike documents, about this many, that are compared with all its members.
 PIVOTS = 16
+# Branches that each other member takes by hashes in which it differs from all of these.
+OWN_BRANCHES = 4
 # A sketch estimate differs from the similarity by 0.026 as a rule; pairs this far below the threshold are given up.
 MARGIN = 0.15
 # Of pairs this far above it, a node names only enough to connect its documents.
@@ -135,32 +137,69 @@ def _branches(node: Column) -> Column:
     return F.explode(F.array_compact(F.array(child(0), second)))
 
 
-def tree_nodes(described: DataFrame, trees: int) -> Iterator[DataFrame]:
-    """Yields, level by level, the nodes to compare: ``node``, ``doc_id`` and ``size``.
+def tree_blocks(described: DataFrame, trees: int) -> Iterator[DataFrame]:
+    """Yields, level by level, the blocks to compare: ``doc_id`` and ``block``.
 
     A node is split on until it is small or keeps over half of the node above:
-    then it holds many documents that are alike, which no split parts.
+    then it holds many documents that are alike, which a split by any hash
+    hardly parts. Its documents branch on by what is their own, see
+    ``own_branches``.
     """
     total = described.count()
     rows = described.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))).select("doc_id", F.lit(total).alias("above"), _branches(F.xxhash64("tree")).alias("node"))
     while True:
         sizes = rows.groupBy("node").agg(F.count("*").alias("size")).filter("size > 1")
         rows = stored(rows.join(sizes, "node"))
-        done = (F.col("size") <= SMALL_NODE) | (F.col("size") * 2 > F.col("above"))
-        yield rows.filter(done)
-        open_nodes = rows.filter(~done)
-        if open_nodes.isEmpty():
+        large = F.col("size") > SMALL_NODE
+        alike = F.col("size") * 2 > F.col("above")
+        yield blocks(rows.filter(~large | alike)).select("doc_id", "block")
+        if rows.filter(large).isEmpty():
             return
-        rows = open_nodes.join(described.select("doc_id", "hashes"), "doc_id").select("doc_id", F.col("size").alias("above"), _branches(F.col("node")).alias("node"))
+        hashes = described.select("doc_id", "hashes")
+        split = rows.filter(large & ~alike).join(hashes, "doc_id").select("doc_id", F.col("size").alias("above"), _branches(F.col("node")).alias("node"))
+        rows = split.union(own_branches(blocks(rows.filter(large & alike)).join(hashes, "doc_id")))
 
 
 def blocks(nodes: DataFrame) -> DataFrame:
-    """Small nodes as they are, large ones dealt at random into blocks that share a few pivots."""
+    """Small nodes as they are, large ones dealt at random into blocks that share a few pivots.
+
+    Adds ``pivot`` and ``block`` to the rows of ``nodes``; a pivot has a row for each block of its node.
+    """
     parts = F.ceil(F.col("size") / SMALL_NODE).cast("int")
     own = F.pmod(F.xxhash64("node", "doc_id"), parts)
-    pivot = F.pmod(F.xxhash64("doc_id", "node"), F.col("size")) < PIVOTS
-    member_of = F.when((parts > 1) & pivot, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own.cast("int")))
-    return nodes.select("doc_id", "node", F.explode(member_of).alias("part")).select("doc_id", F.xxhash64("node", "part").alias("block"))
+    pivot = (parts > 1) & (F.pmod(F.xxhash64("doc_id", "node"), F.col("size")) < PIVOTS)
+    member_of = F.when(pivot, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own.cast("int")))
+    return nodes.select("doc_id", "node", "size", pivot.alias("pivot"), F.explode(member_of).alias("part")).withColumn("block", F.xxhash64("node", "part")).drop("part")
+
+
+def own_branches(members: DataFrame) -> DataFrame:
+    """The child nodes of documents in large nodes of alike ones: ``doc_id``, ``above`` and ``node``.
+
+    What most documents of the node share is in its pivots too. A document
+    takes its branches by the first hashes, in an order that the node sets, in
+    which it differs from every pivot. Two documents that are closer to each
+    other than to the rest agree in such hashes and meet again in a small node.
+    ``members`` has the columns of ``blocks`` and ``hashes``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, keys in _whole_blocks(batches):
+            ids, nodes, sizes = (rows.column(i).to_numpy() for i in (1, 2, 3))
+            pivots = rows.column(4).to_numpy(zero_copy_only=False)
+            hashes = text.buffers(rows.column(5))[0].view(np.uint32).reshape(len(rows), BRANCHING)
+            cuts = np.flatnonzero(np.diff(keys)) + 1
+            for first, end in zip([0, *cuts], [*cuts, len(keys)], strict=True):
+                node = nodes[first : first + 1].view(np.uint64)
+                places = np.argsort(text.mix(node + np.arange(BRANCHING, dtype=np.uint64)))
+                values = hashes[first:end, places]
+                own = np.ones(values.shape, bool)
+                for pivot in values[pivots[first:end]]:
+                    own &= values != pivot
+                row, place = np.nonzero(own & (np.cumsum(own, axis=1) <= OWN_BRANCHES))
+                children = text.mix(text.mix(node + places[place].astype(np.uint64)) + values[row, place])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[first:end][row]), pa.array(sizes[first:end][row]), pa.array(children.view(np.int64))], names=["doc_id", "above", "node"])
+
+    return _by_block(members, "node", "size", "pivot", "hashes").mapInArrow(run, "doc_id long, above long, node long")
 
 
 def _connecting(pairs: np.ndarray, estimates: np.ndarray, sure: float) -> list[int]:
@@ -351,7 +390,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, tre
 
     sketched = single.select("doc_id", "n_shingles", "sketch")
     threshold = percent / 100
-    levels = [stored(blocks(nodes)) for nodes in tree_nodes(single.select("doc_id", "hashes"), trees)]
+    levels = list(tree_blocks(single.select("doc_id", "hashes"), trees))
     members = levels[0]
     for level in levels[1:]:
         members = members.union(level)

@@ -26,8 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = both.filter("other > node").join(smallest, "node").select(F.col("other").alias("high"), F.col("root").alias("low"))
         lowest = moved.groupBy("high").agg(F.min("low").alias("root"))
         hung = moved.join(lowest, "high").select(F.when(F.col("low") > F.col("root"), F.col("low")).otherwise(F.col("high")).alias("high"), F.col("root").alias("low"))
-        selves = pairs.filter("high = low")
-        pairs = stored(hung.union(selves).distinct())
+        # Links that have become equal stay: there are never more than at first, and telling them apart takes a shuffle.
+        pairs = stored(hung.union(pairs.filter("high = low")))
         # Rewriting keeps the components; when the links no longer change, every one leads to a root.
         state = pairs.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64("high", "low").cast("decimal(38,0)")), F.lit(0))).first()
         if state == before:

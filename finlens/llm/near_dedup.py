@@ -364,12 +364,6 @@ def confirm_blocks(members: DataFrame, percent: int) -> DataFrame:
     return _by_block(members, "component", "shingles").mapInArrow(run, "a long, b long")
 
 
-def between_components(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs whose documents are not connected yet."""
-    sides = [components.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in")) for side in "ab"]
-    return pairs.join(sides[0], "a", "left").join(sides[1], "b", "left").filter(F.coalesce("a_in", "a") != F.coalesce("b_in", "b"))
-
-
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, trees: int = TREES) -> DataFrame:
     """Links documents whose shingle sets have ``percent`` of their union in common.
 
@@ -380,8 +374,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, tre
     without words link with nothing. Documents of equal sets are compared as
     one. Other columns are ignored; rows without a ``doc_id`` stay alone.
 
-    The search is randomised: among thousands of documents that are nearly
-    similar to each other, a single link close to the threshold can be missed.
+    The search is randomised: a single link close to the threshold can be
+    missed, if nothing else connects its two documents.
     """
     described = stored(describe(documents, words))
     same = ["same_a", "same_b", "n_shingles"]
@@ -398,10 +392,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, tre
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(full_sets(documents.select("doc_id", "text").join(involved, "doc_id", "left_semi"), words).dropDuplicates(["doc_id"]))
-    # The closest pair of each document first, then the pairs between components, at last all close documents of a block that are still apart.
+    # The closest pair of each document connects most; then all close documents of a block that are still apart are compared.
     closest = pairs.withColumn("place", F.row_number().over(Window.partitionBy("b").orderBy(F.desc("estimate"), "a"))).filter("place = 1")
     links = stored(confirm(closest, sets, percent))
-    links = stored(links.union(confirm(between_components(pairs, connected_components(links)), sets, percent)))
     components = stored(connected_components(links))
     labelled = sketched.join(involved, "doc_id", "left_semi").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     unsettled = stored(open_members(members.join(labelled, "doc_id"), threshold))

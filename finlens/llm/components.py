@@ -19,7 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     are left out; a link of a node with itself gives a component of one.
     """
     pairs = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where(links["a"].isNotNull() & links["b"].isNotNull())
-    pairs, before = stored(pairs.distinct()), None
+    pairs = stored(pairs.distinct())
+    selves = pairs.filter("high = low").select(F.col("high").alias("node"), F.col("low").alias("component"))
+    pairs, before = pairs.filter("high > low"), None
     while True:
         both = pairs.union(pairs.select("low", "high")).toDF("node", "other")
         smallest = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
@@ -27,11 +29,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = moved.groupBy("high").agg(F.min("low").alias("root"))
         hung = moved.join(lowest, "high").select(F.when(F.col("low") > F.col("root"), F.col("low")).otherwise(F.col("high")).alias("high"), F.col("root").alias("low"))
         # Links that have become equal stay: there are never more than at first, and telling them apart takes a shuffle.
-        pairs = stored(hung.union(pairs.filter("high = low")))
+        pairs = stored(hung)
         # Rewriting keeps the components; when the links no longer change, every one leads to a root.
         state = pairs.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64("high", "low").cast("decimal(38,0)")), F.lit(0))).first()
         if state == before:
             break
         before = state
     roots = pairs.select(F.col("low").alias("node"), F.col("low").alias("component"))
-    return pairs.select(F.col("high").alias("node"), F.col("low").alias("component")).union(roots).groupBy("node").agg(F.min("component").alias("component"))
+    return pairs.select(F.col("high").alias("node"), F.col("low").alias("component")).union(roots).union(selves).groupBy("node").agg(F.min("component").alias("component"))

@@ -16,7 +16,8 @@ from finlens.operators.companies import latest_per_key
 
 
 def _regime(code, value):
-    return (F.when(code == "GDP_GROWTH",
+    return (F.when(value.isNull(), "N/A")
+            .when(code == "GDP_GROWTH",
                    F.when(value >= 3, "EXPANSION").when(value >= 0, "SLOW").otherwise("RECESSION"))
             .when(code == "CPI_INFLATION",
                   F.when(value <= 2.5, "STABLE").when(value <= 5, "ELEVATED").otherwise("HIGH INFLATION"))
@@ -32,7 +33,7 @@ def economic_context(indicators: DataFrame) -> DataFrame:
     indicator_value. Regimes: GDP_GROWTH (EXPANSION >= 3, SLOW >= 0, else
     RECESSION), CPI_INFLATION (STABLE <= 2.5, ELEVATED <= 5, else HIGH
     INFLATION), FED_FUNDS_RATE and POLICY_RATE (ACCOMMODATIVE <= 2, NEUTRAL <= 4, else
-    RESTRICTIVE); other codes N/A.
+    RESTRICTIVE); other codes and missing values N/A.
     """
     w = Window.partitionBy("country_code", "indicator_code").orderBy("obs_date")
     v = dbl("indicator_value")

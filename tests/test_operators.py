@@ -356,3 +356,10 @@ def test_fact_rows_keep_their_measures(spark):
     facts = spark.createDataFrame([(10, 1, D("5")), (11, 9, D("7"))], "income_stmt_key long, company_key long, total_revenue decimal(20,4)")
     found = {r.income_stmt_key: (r.current_company_key, r.total_revenue, r.status) for r in warehouse.fact_key_lookup(facts, companies).collect()}
     assert found == {10: (2, D("5"), "LOADED"), 11: (None, D("7"), "REJECTED")}
+
+
+def test_missing_indicator_values_have_no_regime(spark):
+    rows = [("US", "GDP_GROWTH", "2024-01-01", 3.1), ("US", "GDP_GROWTH", "2024-04-01", None), ("US", "POLICY_RATE", "2024-01-01", None)]
+    out = macro.economic_context(spark.createDataFrame(rows, "country_code string, indicator_code string, obs_date string, indicator_value double"))
+    assert sorted((r.indicator_code, r.obs_date, r.regime) for r in out.collect()) == [
+        ("GDP_GROWTH", "2024-01-01", "EXPANSION"), ("GDP_GROWTH", "2024-04-01", "N/A"), ("POLICY_RATE", "2024-01-01", "N/A")]

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from finlens.llm.scratch import stored
 
+# Links in a partition, about. Every partition leaves files in each shuffle, however few links it has.
+PARTITION_LINKS = 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for each node of ``links`` (``a``, ``b``).
@@ -20,16 +23,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     pairs = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where(links["a"].isNotNull() & links["b"].isNotNull())
     pairs = stored(pairs.distinct())
+    parts = pairs.count() // PARTITION_LINKS + 1
     selves = pairs.filter("high = low").select(F.col("high").alias("node"), F.col("low").alias("component"))
-    pairs, before = pairs.filter("high > low"), None
+    pairs, before = pairs.filter("high > low").coalesce(parts), None
     while True:
-        both = pairs.union(pairs.select("low", "high")).toDF("node", "other")
+        both = pairs.select(F.explode(F.array(F.struct(F.col("high").alias("node"), F.col("low").alias("other")), F.struct(F.col("low").alias("node"), F.col("high").alias("other"))))).select("col.*")
         smallest = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
         moved = both.filter("other > node").join(smallest, "node").select(F.col("other").alias("high"), F.col("root").alias("low"))
         lowest = moved.groupBy("high").agg(F.min("low").alias("root"))
         hung = moved.join(lowest, "high").select(F.when(F.col("low") > F.col("root"), F.col("low")).otherwise(F.col("high")).alias("high"), F.col("root").alias("low"))
         # Links that have become equal stay: there are never more than at first, and telling them apart takes a shuffle.
-        pairs = stored(hung)
+        pairs = stored(hung.coalesce(parts))
         # Rewriting keeps the components; when the links no longer change, every one leads to a root.
         state = pairs.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64("high", "low").cast("decimal(38,0)")), F.lit(0))).first()
         if state == before:

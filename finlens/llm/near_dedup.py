@@ -399,7 +399,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, tre
     labelled = sketched.join(involved, "doc_id", "left_semi").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     unsettled = stored(open_members(members.join(labelled, "doc_id"), threshold))
     late = confirm_blocks(unsettled.join(labelled.select("doc_id", "component"), "doc_id").join(sets, "doc_id"), percent)
-    components = connected_components(stored(links.union(late)))
+    # Components stand for the links they came from, which leaves few rounds.
+    components = connected_components(stored(components.toDF("a", "b").union(late)))
 
     component_of = single.join(components, single["doc_id"] == components["node"], "left").select(*same, F.coalesce("component", "doc_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")

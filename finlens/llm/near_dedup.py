@@ -157,7 +157,8 @@ def tree_blocks(described: DataFrame, trees: int) -> Iterator[DataFrame]:
             return
         hashes = described.select("doc_id", "hashes")
         split = rows.filter(large & ~alike).join(hashes, "doc_id").select("doc_id", F.col("size").alias("above"), _branches(F.col("node")).alias("node"))
-        rows = split.union(own_branches(blocks(rows.filter(large & alike)).join(hashes, "doc_id")))
+        # Stored, as counting nodes and joining the counts would each compare documents with pivots anew.
+        rows = split.union(stored(own_branches(blocks(rows.filter(large & alike)).join(hashes, "doc_id"))))
 
 
 def blocks(nodes: DataFrame) -> DataFrame:

@@ -9,8 +9,11 @@ row). Row-at-a-time Python and Cartesian products must not appear at all.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameReader
 
-from finlens.plans import credit, esg, fraud, market, planning, quality, reports, statements
+from finlens.plans import credit, esg, fraud, market, planning, quality, reports, statements, warehouse
+from finlens.plans.feeds import Feeds
+from finlens.sources.versions import read_current
 
 JOBS = {
     **{n: getattr(statements, n) for n in [
@@ -73,3 +76,24 @@ def test_tables_are_read_once(spark, data_root, job, scans):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert final.count("FileScan") == scans
+
+
+def test_raw_ingest_does_not_read_back_what_it_wrote(spark, tmp_path, monkeypatch):
+    """Made-up feeds with null keys, deliveries that come twice, orphans and no rows at all."""
+    rows = {
+        "companies": [(1, "a"), (1, "a"), (2, None), (None, "b")],
+        "gl_actuals": [(1, "x"), (1, "x"), (1, "x"), (None, None), (None, None), (9, "y"), (9, "y"), (8, None)],
+        "esg_reports": [],
+    }
+    opened, parquet = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths, **options: opened.extend(paths) or parquet(self, *paths, **options))
+    monkeypatch.setattr(Feeds, "read", lambda self, name: spark.createDataFrame(rows[name], "company_key bigint, note string"))
+    monkeypatch.setattr(warehouse, "INGEST_FEEDS", {name: warehouse.INGEST_FEEDS[name] for name in rows})
+    got = warehouse.raw_feed_ingest(spark, "unused", out=str(tmp_path)).collect()
+    assert sorted(map(tuple, got)) == [("companies", 4, 1, 0, 3), ("esg_reports", 0, 0, 0, 0), ("gl_actuals", 8, 4, 2, 2)]
+    assert [path.split("/version=")[0] for path in opened] == [f"{tmp_path}/ingest_counts"]
+    clean = read_current(spark, f"{tmp_path}/clean/gl_actuals")
+    assert clean.columns == ["company_key", "note"]
+    assert sorted(map(tuple, clean.collect()), key=str) == [(1, "x"), (None, None)]
+    quarantined = read_current(spark, f"{tmp_path}/quarantine/gl_actuals").collect()
+    assert sorted(map(tuple, quarantined)) == [("gl_actuals", '{"company_key":8}'), ("gl_actuals", '{"company_key":9,"note":"y"}')]

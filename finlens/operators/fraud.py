ledger_fraud_run: work out the payments once

Symptom: the forensic run read parts of the journal more than once and dropped the copies among the payments three times.
Evidence: on 0.05 GB with 1,103,191 journal entries it read 1,739,584 rows. Five jobs started at once to fill the kept journal, and three stages each shuffled the same 677,724 payments, since Spark does not share a shuffle above kept rows.
Fix: the unique payments are kept as well, and both copies are filled before the parallel writes begin. duplicate_payments is called as before; Spark puts the kept payments in its plan.
Effect: at 1 GB of input CPU 1045 -> 908 s, shuffle 2.83 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 2.79 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3869 -> 3469 s, shuffle 17.03 -> 14.15 GB, spill 0.00 -> 0.00 GB, read 30.42 -> 16.76 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 1059 -> 1159 s, shuffle 2.75 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 2.75 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -34,6 +34,16 @@ def unique_entries(journal: DataFrame) -> DataFrame:
     return journal.distinct()
 
 
+def unique_payments(journal: DataFrame) -> DataFrame:
+    """Unreversed payments to a payee, copies counted once."""
+    return unique_entries(
+        journal.filter((F.col("transaction_type") == "PAYMENT") & (F.col("is_reversed") == F.lit(False))
+                       & F.col("vendor_id").isNotNull() & F.col("amount").isNotNull() & F.col("transaction_date").isNotNull())
+        .select("transaction_key", "transaction_id", "vendor_id", "amount", "transaction_date",
+                F.upper(F.trim("currency")).alias("ccy"))
+    )
+
+
 def duplicate_payments(journal: DataFrame, lookback_rows: int = REPEAT_LOOKBACK_ROWS) -> DataFrame:
     """Repeated unreversed payments to one payee for the same amount and currency.
 
@@ -42,12 +52,7 @@ def duplicate_payments(journal: DataFrame, lookback_rows: int = REPEAT_LOOKBACK_
     (transaction_date, transaction_key) order; rows with a count above 1 are
     returned with the payee's previous payment (any amount) and the gap.
     """
-    pay = unique_entries(
-        journal.filter((F.col("transaction_type") == "PAYMENT") & (F.col("is_reversed") == F.lit(False))
-                       & F.col("vendor_id").isNotNull() & F.col("amount").isNotNull() & F.col("transaction_date").isNotNull())
-        .select("transaction_key", "transaction_id", "vendor_id", "amount", "transaction_date",
-                F.upper(F.trim("currency")).alias("ccy"))
-    ).withColumn("bucket", F.col("transaction_date"))
+    pay = unique_payments(journal).withColumn("bucket", F.col("transaction_date"))
     order = [F.col("transaction_date"), F.col("transaction_key")]
     in_bucket = Window.partitionBy("vendor_id", "bucket").orderBy(*order)
     in_group_bucket = Window.partitionBy("vendor_id", "bucket", "amount", "ccy").orderBy(*order)

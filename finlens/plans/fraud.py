@@ -54,7 +54,10 @@ def ledger_fraud_run(spark: SparkSession, root: str, out: str | None = None) ->
     """
     out = out or f"{output_root(spark)}/ledger_fraud_run"
     journal = Feeds(spark, root).journal.select(*LEDGER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    # Spark takes these rows wherever duplicate_payments works out the payments of this journal, which it does three times.
+    payments = fr.unique_payments(journal).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        payments.count()  # fills both copies before parallel jobs need them, which would each start to read the journal
         with ThreadPoolExecutor(max_workers=2) as pool:
             dups_write = pool.submit(write_version, fr.duplicate_payments(journal), f"{out}/duplicate_payments")
             anomalies_write = pool.submit(write_version, fr.expense_anomalies(journal), f"{out}/expense_anomalies")
@@ -64,6 +67,7 @@ def ledger_fraud_run(spark: SparkSession, root: str, out: str | None = None) ->
         paths["vendor_risk_scorecard"] = write_version(fr.vendor_risk_scorecard(dups, anomalies, journal),
                                                        f"{out}/vendor_risk_scorecard")
     finally:
+        payments.unpersist()
         journal.unpersist()
 
     def summary(name: str, level_col: str) -> DataFrame:

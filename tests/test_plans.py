@@ -8,12 +8,14 @@ row). Row-at-a-time Python and Cartesian products must not appear at all.
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameReader
 
 from finlens.plans import credit, esg, fraud, market, planning, quality, reports, statements, warehouse
 from finlens.plans.feeds import Feeds
-from finlens.sources.versions import read_current
+from finlens.sources.versions import read_current, write_version
 
 JOBS = {
     **{n: getattr(statements, n) for n in [
@@ -97,3 +99,19 @@ def test_raw_ingest_does_not_read_back_what_it_wrote(spark, tmp_path, monkeypatc
     assert sorted(map(tuple, clean.collect()), key=str) == [(1, "x"), (None, None)]
     quarantined = read_current(spark, f"{tmp_path}/quarantine/gl_actuals").collect()
     assert sorted(map(tuple, quarantined)) == [("gl_actuals", '{"company_key":8}'), ("gl_actuals", '{"company_key":9,"note":"y"}')]
+
+
+def test_forensic_run_works_out_its_payments_once(spark, data_root, tmp_path, monkeypatch):
+    plans = {}
+
+    def write(df, table):
+        plans[table.rsplit("/", 1)[-1]] = df._jdf.queryExecution().withCachedData().toString()
+        return write_version(df, table)
+
+    monkeypatch.setattr(fraud, "write_version", write)
+    fraud.ledger_fraud_run(spark, f"{data_root}/odd", out=str(tmp_path)).collect()
+    kept = re.findall(r"InMemoryRelation \[([^\]]*)\]", plans["duplicate_payments"])
+    assert sum("ccy" in columns for columns in kept) == 3  # the payments, by day, by payee and by amount
+    written = read_current(spark, f"{tmp_path}/duplicate_payments")
+    expected = fraud.duplicate_payments(spark, f"{data_root}/odd")
+    assert sorted(map(str, written.collect())) == sorted(map(str, expected.collect()))

op6_license_scan: build word triples only where a template could match

Symptom: nearly all of the license scan's time went into one stage, which turned every word of every text into a hashed triple.
Evidence: on 0.51 GB that stage took 252 of the run's CPU seconds. The triples were made with lambda functions over arrays, which Spark interprets word by word instead of compiling, and hardly any of them met a template.
Fix: the words become rows first, in compiled code. Only places where all three words occur in some template are joined into a triple, hashed and looked up.
Effect: at 0.6 GB of input CPU 728 -> 350 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 47 -> 13 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4924 -> 1294 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 138 -> 27 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 356 -> 313 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,10 +67,14 @@ MAX_SHIFT = 2
 SAME_PLACE = 4
 
 
+def words_of(sentence: str) -> list[str]:
+    return [word for word in re.split(SEPARATORS, sentence) if word]
+
+
 def template_grams(spark, phrases, notices) -> DataFrame:
     rows = []
     for number, (label, sentence) in enumerate([*phrases, *notices]):
-        words = [w for w in re.split(SEPARATORS, sentence) if w]
+        words = words_of(sentence)
         for at in range(len(words) - GRAM_WORDS + 1):
             rows.append((number, number < len(phrases), "gnu" in words, label, len(words) - GRAM_WORDS + 1, at, " ".join(words[at : at + GRAM_WORDS])))
     grams = spark.createDataFrame(rows, "template int, exact boolean, gnu boolean, label string, grams int, at int, template_words string")
@@ -78,9 +84,10 @@ def template_grams(spark, phrases, notices) -> DataFrame:
 def license_notices(documents: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFrame:
     """Labels texts with the licenses they name or quote.
 
-    The hashes of all word triples of every text are joined to the triples of
-    the templates, a list of fixed size. A hit votes for the diagonal "place in
-    the text minus place in the template"; the words themselves must be equal.
+    The hashes of the word triples of every text are joined to the triples of
+    the templates, a list of fixed size; triples with a word that no template
+    has are left out before. A hit votes for the diagonal "place in the text
+    minus place in the template"; the words themselves must be equal.
     A phrase stands where all its triples vote for one diagonal. A notice
     counts when neighbouring diagonals together hold 60% of its triples. The
     notices of the GNU licenses differ in a word or two, so of those that match
@@ -92,15 +99,16 @@ def license_notices(documents: DataFrame, phrases=PHRASES, notices=NOTICES) -> D
     distinct, sorted and comma-joined, and ``score``, the largest share of a
     template found. A null text counts as empty; repeated rows count once.
     """
-    words = F.filter(F.split(ascii_lower(F.col("text")), SEPARATORS), lambda word: word != "")
+    words = F.array_remove(F.split(ascii_lower(F.col("text")), SEPARATORS), "")
     split = documents.select("doc_id", words.alias("words"))
-
-    def triple(word, at):
-        content = F.concat_ws(" ", word, *[F.get("words", at + step) for step in range(1, GRAM_WORDS)])
-        return F.struct(F.xxhash64(content).alias("gram"), content.alias("content"))
-
-    grams = split.select("doc_id", F.size("words").cast("long").alias("n_words"), F.posexplode_outer(F.transform("words", triple)).alias("place", "part"))
-    grams = grams.select("doc_id", "n_words", "place", "part.*")
+    places = split.select("doc_id", "words", F.posexplode_outer("words").alias("place", "word"))
+    triple = [F.col("word"), *[F.get("words", F.col("place") + step) for step in range(1, GRAM_WORDS)]]
+    known = sorted({word for _, sentence in [*phrases, *notices] for word in words_of(sentence)})
+    may_match = reduce(and_, [word.isin(known) for word in triple])
+    # The first place of every text stays, so that texts without a hit do too.
+    places = places.filter(may_match | (F.coalesce("place", F.lit(0)) == 0))
+    grams = places.select("doc_id", F.size("words").cast("long").alias("n_words"), "place", F.concat_ws(" ", *triple).alias("content"))
+    grams = grams.withColumn("gram", F.xxhash64("content"))
     templates = template_grams(documents.sparkSession, phrases, notices)
     hits = grams.join(F.broadcast(templates), (grams["gram"] == templates["gram"]) & (grams["content"] == templates["template_words"]), "left")
     # One row stays for every text, with or without a hit.
